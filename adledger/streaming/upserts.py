@@ -1,0 +1,42 @@
+"""A keyed table kept current from a stream, without a table format.
+
+Each micro-batch writes its rows to its own folder, ``batch=<id>``,
+replacing that folder if the batch runs again after a failure; the
+checkpoint then marks the batch done. Readers resolve each key to its
+winning row (merge on read), so every batch lands exactly once and an
+upsert never rewrites the rows of keys it does not touch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batch"
+
+
+def batch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch to its own folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+    return write
+
+
+def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
+                order: Sequence[str] | None = None) -> DataFrame:
+    """Resolve the table: per key, the row with the greatest ``order`` values.
+
+    Without ``order`` the row of the latest batch wins (running aggregates).
+    Keys compare with nulls equal. The resolution is a grouped maximum, which
+    combines map-side, so a hot key costs one row per task before the shuffle.
+    """
+    written = spark.read.parquet(table_path)
+    order = list(order) if order else [BATCH_COLUMN]
+    values = [c for c in written.columns if c not in keys and c not in order and c != BATCH_COLUMN]
+    best = written.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_best"))
+    kept = [c for c in list(order) + values if c != BATCH_COLUMN]
+    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in kept])
