@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from adledger.schemas import MOBILE, MOBILE_SUBTYPE
 
-# Booking dates are typed by hand: ISO-like with '-' or '/', one- or two-digit
-# month and day, optionally padded with spaces.
-BOOKING_DATE_FORMATS = ["yyyy-M-d", "yyyy/M/d"]
-
 # The feed file name carries the day count and the run date:
 # promo_delivery_push_<k>d_<yyyyMMdd>[ (n)].csv
 FEED_DAYS_PATTERN = r"push_(\d+)d_"
@@ -49,7 +45,9 @@ def parse_booking_date(text: Column | str) -> Column:
     trimming surrounding spaces; '2024/2/30' and '2024.5.3' give null.
     """
     t = F.trim(_col(text))
-    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in BOOKING_DATE_FORMATS])
+    return F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d")).when(
+        t.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), F.try_to_date(t, "yyyy/M/d")
+    )
 
 
 def _read_number(text: Column) -> Column:
