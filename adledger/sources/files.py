@@ -47,8 +47,9 @@ def _allow_charset(spark: SparkSession, encoding: str) -> None:
 def write_csv(df: DataFrame, path: str, encoding: str = "GBK", single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header, replacing what ``path`` held.
 
-    Text keeps its surrounding spaces and quotes, so a read with
-    :func:`read_csv` gives back the same cells. ``single_file`` writes one
+    Text keeps its surrounding spaces, quotes and commas, so a read with
+    :func:`read_csv` gives back the same cells; an empty text and a null
+    share the empty cell, and read back as null. ``single_file`` writes one
     part file, as a daily export that people open is expected to be; large
     outputs pass ``single_file=False`` and keep the write parallel.
     """
