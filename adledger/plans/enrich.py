@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.frames import join_null_safe
+from adledger.operators.frames import first_per_key, join_null_safe
 from adledger.plans.backfill import PADDED_COLUMNS
-from adledger.plans.schedule import first_booking_per_slot, schedule_by_key
+from adledger.plans.schedule import SCHEDULE_ORDER, schedule_by_key
 from adledger.schemas import KEY, PAIR, RESIDUAL
 
 ATTRIBUTES = [
@@ -37,10 +37,16 @@ def enrich_feed(padded: DataFrame, landed_schedule: DataFrame) -> DataFrame:
     pairs = padded.select(*PAIR).distinct()
     relevant = join_null_safe(landed_schedule, pairs, PAIR, "left_semi")
 
-    exact = schedule_by_key(relevant).select(
+    by_key = schedule_by_key(relevant)
+    exact = by_key.select(
         *KEY, F.lit(True).alias("_exact"), *[F.col(a).alias("e_" + a) for a in ATTRIBUTES]
     )
-    fallback = first_booking_per_slot(relevant).select(
+    # A pair's first booking is the first of its slot-days' first bookings, so
+    # the fallback comes from the per-key result, not from a second scan.
+    fallback = first_per_key(
+        by_key, PAIR, SCHEDULE_ORDER,
+        keep=SCHEDULE_ORDER + [a for a in ATTRIBUTES if a not in ("planned_cost", "actual_cost")],
+    ).select(
         *PAIR,
         F.lit(True).alias("_fallback"),
         *[F.col(a).alias("f_" + a) for a in ATTRIBUTES if a not in ("planned_cost", "actual_cost")],

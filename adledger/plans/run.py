@@ -37,10 +37,20 @@ from adledger.plans.ledger import (
 from adledger.plans.report import active_projects, project_report
 from adledger.plans.schedule import land_schedules
 from adledger.schemas import LEDGER_COLUMNS
-from adledger.sources.files import snapshot_complete, write_csv, write_snapshot
+from adledger.sources.files import shared_root, snapshot_complete, write_csv, write_snapshot
 from adledger.sources.tables import Inputs
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The files land in the session's shared checkpoint folder, so losing an
+    executor afterwards does not force a recomputation from the inputs.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class RunRefused(RuntimeError):
     """The overlap or gap policy stops the run before anything is written."""
 
@@ -72,12 +82,21 @@ class DailyPlan:
 
     @cached_property
     def padded(self) -> DataFrame:
-        return pad_feed(self.feed.rows, self.inputs.schedule_current, self.inputs.ledger,
-                        self.as_of, self.since)
+        """The day's padded feed, computed once.
+
+        Finding the missing keys reads the key columns of the whole ledger;
+        the padded rows are then used by several branches (slot filter,
+        exact and fallback lookups), so they are checkpointed to the shared
+        folder instead of being re-derived from the ledger in each branch.
+        """
+        padded = pad_feed(self.feed.rows, self.inputs.schedule_current, self.inputs.ledger,
+                          self.as_of, self.since)
+        return _materialise(padded)
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_feed(self.padded, self.schedule)
+        """Enriched rows, computed once: the export, the increment and reports share them."""
+        return _materialise(enrich_feed(self.padded, self.schedule))
 
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)

@@ -91,7 +91,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet snapshot, replacing a partial one left by a stopped run."""
+    """Write a Parquet snapshot, replacing a partial one left by a stopped run.
+
+    With ``partition_by``, rows are first rebalanced on those columns: each
+    output folder is written by few tasks, and adaptive execution splits a
+    heavy folder into advisory-sized files instead of one huge task. Without
+    it, every task would write a small file into every folder it touches.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
