@@ -34,11 +34,13 @@ def expected_keys(current: DataFrame, as_of, since=DEFAULT_SINCE) -> DataFrame:
 def missing_slot_days(current: DataFrame, ledger: DataFrame, as_of, since=DEFAULT_SINCE) -> DataFrame:
     """Distinct expected keys with no ledger row since ``since``; null ids match null ids.
 
-    EXCEPT DISTINCT compares null-safely and is planned as an anti-join, so
-    the ledger side only ships its three key columns.
+    EXCEPT DISTINCT compares null-safely and is planned as an anti-join. The
+    ledger's keys are made distinct first, which Spark combines map-side: a
+    key repeated across a third of the ledger reaches the join as one row
+    per task instead of sitting whole on one side of one task.
     """
     since = as_date(since)
-    have = ledger.where(F.col("dt") >= F.lit(since)).select(*KEY)
+    have = ledger.where(F.col("dt") >= F.lit(since)).select(*KEY).distinct()
     return expected_keys(current, as_of, since).select(*KEY).subtract(have)
 
 

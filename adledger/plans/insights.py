@@ -247,8 +247,12 @@ def impression_anomalies(ledger: DataFrame, min_rows: int = 7, sigmas: float = 3
 
 
 def orphan_third_party(ledger: DataFrame, totals: DataFrame) -> DataFrame:
-    """Reading totals for slot-days the ledger does not hold; the overlay ignores them."""
-    return totals.join(_keyed(ledger).select(*KEY), KEY, "left_anti")
+    """Reading totals for slot-days the ledger does not hold; the overlay ignores them.
+
+    The ledger's keys are made distinct (combined map-side) before the
+    anti-join, so repeated ledger keys never pile up in one task.
+    """
+    return totals.join(_keyed(ledger).select(*KEY).distinct(), KEY, "left_anti")
 
 
 def unused_corrections(adjustments: DataFrame, ledger: DataFrame) -> DataFrame:
