@@ -389,6 +389,18 @@ def approx_impression_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return insights.approx_impression_quantiles(Inputs(spark, root).ledger)
 
 
+def slot_delivery_streaks(spark: SparkSession, root: str, since=SINCE) -> DataFrame:
+    """Runs of consecutive delivery days per project-slot pair."""
+    return insights.slot_delivery_streaks(Inputs(spark, root).ledger, since)
+
+
+def project_cost_drift(spark: SparkSession, root: str, threshold=THRESHOLD) -> DataFrame:
+    """Per project and month: booked cost against the restated ledger's cost."""
+    plan = _plan(spark, root, threshold=threshold)
+    restated = ledger.restate_ledger(plan.ledger, plan.corrections, plan.totals, threshold)
+    return insights.project_cost_drift(schedule.schedule_by_key(plan.schedule), restated)
+
+
 # --- Streams ----------------------------------------------------------------
 
 def _feed_source(spark: SparkSession, root: str) -> DataFrame:

@@ -330,3 +330,62 @@ def approx_impression_quantiles(ledger: DataFrame, accuracy: int = 10000) -> Dat
         "report_label", "rows",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def slot_delivery_streaks(ledger: DataFrame, since=EARLIEST) -> DataFrame:
+    """Runs of consecutive days on which a project-slot pair delivered impressions.
+
+    A run ends the day before a day without delivery; comparing runs with
+    booking flights shows slots that stopped delivering while booked. Each
+    day counts its largest impressions, so repeated ledger rows do not
+    inflate a run. Days are distinct per pair before the window, so a window
+    partition holds at most one row per calendar day.
+    """
+    days = (
+        ledger.where(F.col("project_id").isNotNull() & F.col("slot_id").isNotNull()
+                     & (F.col("dt") >= F.lit(as_date(since))) & (F.col("impressions") > 0))
+        .groupBy(*PAIR, "dt")
+        .agg(F.max("impressions").alias("_day"))
+    )
+    numbered = days.withColumn(
+        "_island",
+        F.date_sub(F.col("dt"), F.row_number().over(Window.partitionBy(*PAIR).orderBy("dt"))),
+    )
+    return numbered.groupBy(*PAIR, "_island").agg(
+        F.min("dt").alias("start_dt"),
+        F.max("dt").alias("end_dt"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("_day").alias("impressions"),
+    ).drop("_island")
+
+
+def project_cost_drift(booked: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per project and month: booked cost against the restated ledger's cost.
+
+    ``booked`` is one booking per slot-day (the first across both sheets);
+    ``restated`` is the ledger after restatement. Months on either side only
+    appear with the other side's sums null; drift is ledger minus booked
+    planned cost, null when either is missing.
+    """
+    plan_side = (
+        booked.where(F.col("dt").isNotNull() & F.col("project_id").isNotNull())
+        .groupBy("project_id", month_start("dt").alias("month"))
+        .agg(F.count(F.lit(1)).alias("booked_keys"),
+             F.sum("planned_cost").alias("booked_planned_cost"),
+             F.sum("actual_cost").alias("booked_actual_cost"))
+    )
+    ledger_side = (
+        restated.where(F.col("project_id").isNotNull())
+        .groupBy("project_id", month_start("dt").alias("month"))
+        .agg(F.count(F.lit(1)).alias("ledger_rows"),
+             F.sum("planned_cost").alias("ledger_planned_cost"),
+             F.sum("actual_cost").alias("ledger_actual_cost"))
+    )
+    both = plan_side.join(ledger_side, ["project_id", "month"], "full")
+    return both.select(
+        "project_id", "month",
+        F.coalesce("booked_keys", F.lit(0)).alias("booked_keys"),
+        F.coalesce("ledger_rows", F.lit(0)).alias("ledger_rows"),
+        "booked_planned_cost", "booked_actual_cost", "ledger_planned_cost", "ledger_actual_cost",
+        (F.col("ledger_planned_cost") - F.col("booked_planned_cost")).alias("planned_drift"),
+    )
