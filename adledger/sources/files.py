@@ -87,7 +87,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _typed(text, dtype: T.DataType):
+    """Cast CSV text to ``dtype``; text that does not fit fails the read.
+
+    Whole numbers may carry a zero fraction, as spreadsheets write ids
+    ('1001.0'): they go through a decimal first, and a real fraction fails.
+    """
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+        exact = text.cast("decimal(38,6)")
+        whole = exact.cast(dtype)
+        return F.when(text.isNull(), F.lit(None).cast(dtype)).when(
+            exact == whole, whole
+        ).otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), text)).cast(dtype))
+    return text.cast(dtype)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

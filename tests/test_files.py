@@ -49,3 +49,28 @@ def test_layout_header_without_source_is_an_error(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(ValueError):
         apply_layout(df, [], ["a", "missing"])
+
+
+def test_ids_with_zero_fraction_read_as_whole_numbers(spark, scratch):
+    path = scratch + "/ids.csv"
+    with open(path + ".txt", "w", encoding="utf-8") as f:
+        f.write("project_id,planned_cost\n1001.0,12.50\n42,\n")
+    schema = T.StructType([T.StructField("project_id", T.LongType()),
+                           T.StructField("planned_cost", T.DecimalType(18, 2))])
+    rows = read_csv(spark, path + ".txt", schema, encoding="UTF-8").collect()
+    assert sorted(tuple(r) for r in rows) == sorted([(1001, __import__("decimal").Decimal("12.50")),
+                                                     (42, None)])
+
+
+def test_text_in_a_numeric_column_fails_the_read(spark, scratch):
+    from pyspark.errors import PySparkException
+
+    path = scratch + "/bad.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("project_id,planned_cost\n1001,abc\n1001.5,1\n")
+    schema = T.StructType([T.StructField("project_id", T.LongType()),
+                           T.StructField("planned_cost", T.DecimalType(18, 2))])
+    with pytest.raises(PySparkException):
+        read_csv(spark, path, schema, encoding="UTF-8").select("planned_cost").collect()
+    with pytest.raises(PySparkException):
+        read_csv(spark, path, schema, encoding="UTF-8").select("project_id").collect()
