@@ -37,18 +37,21 @@ from adledger.plans.ledger import (
 from adledger.plans.report import active_projects, project_report
 from adledger.plans.schedule import land_schedules
 from adledger.schemas import LEDGER_COLUMNS
-from adledger.sources.files import shared_root, snapshot_complete, write_csv, write_snapshot
+from adledger.sources.files import fresh_folder, snapshot_complete, write_csv, write_snapshot
 from adledger.sources.tables import Inputs
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def _materialise(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, write it to the shared folder and read it back.
 
-    The files land in the session's shared checkpoint folder, so losing an
-    executor afterwards does not force a recomputation from the inputs.
+    This cuts the lineage: later branches read the written table, and losing
+    an executor afterwards does not force a recomputation from the inputs.
+    (An eager ``checkpoint()`` would compute the plan twice: once to count,
+    once more to write its files.)
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_folder(df.sparkSession, f"run_parts/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class RunRefused(RuntimeError):
@@ -86,17 +89,17 @@ class DailyPlan:
 
         Finding the missing keys reads the key columns of the whole ledger;
         the padded rows are then used by several branches (slot filter,
-        exact and fallback lookups), so they are checkpointed to the shared
+        exact and fallback lookups), so they are written once to the shared
         folder instead of being re-derived from the ledger in each branch.
         """
         padded = pad_feed(self.feed.rows, self.inputs.schedule_current, self.inputs.ledger,
                           self.as_of, self.since)
-        return _materialise(padded)
+        return _materialise(padded, "padded")
 
     @cached_property
     def enriched(self) -> DataFrame:
         """Enriched rows, computed once: the export, the increment and reports share them."""
-        return _materialise(enrich_feed(self.padded, self.schedule))
+        return _materialise(enrich_feed(self.padded, self.schedule), "enriched")
 
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)
