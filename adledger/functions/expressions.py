@@ -114,12 +114,6 @@ def in_window(dt: Column | str, start: Column, end: Column) -> Column:
     return F.when(d.isNotNull(), d.between(start, end))
 
 
-def date_literal(value: _dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = _dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def as_date(value: _dt.date | str) -> _dt.date:
     return _dt.date.fromisoformat(value) if isinstance(value, str) else value
 

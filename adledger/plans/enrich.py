@@ -21,7 +21,6 @@ ATTRIBUTES = [
     "planned_cost", "actual_cost", "est_impressions", "est_clicks",
 ]
 
-ENRICHED_COLUMNS = PADDED_COLUMNS + ATTRIBUTES + ["matched"]
 
 
 def enrich_feed(padded: DataFrame, landed_schedule: DataFrame) -> DataFrame:

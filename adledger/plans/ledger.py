@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.functions.expressions import estimate_number, parse_booking_date, zero_to_null
-from adledger.operators.frames import first_per_key, join_null_safe, zero_where
-from adledger.schemas import ESTIMATES, KEY, LEDGER_COLUMNS, MEASURES, RESTATED
+from adledger.operators.frames import conform, first_per_key, join_null_safe, zero_where
+from adledger.schemas import ESTIMATES, KEY, LEDGER, LEDGER_COLUMNS, MEASURES, RESTATED
 
 DEFAULT_THRESHOLD = 1000
 
@@ -91,11 +91,12 @@ def continuity_check(ledger: DataFrame, feed_rows: DataFrame) -> DataFrame:
 def increment_rows(enriched: DataFrame) -> DataFrame:
     """The day's booked rows in ledger layout: no statistics date, zero readings."""
     rows = enriched.where(F.col("matched") != "none")
-    values = {c: F.col(c) for c in LEDGER_COLUMNS if c in rows.columns}
-    values["stat_dt"] = F.lit(None).cast("date")
-    for m in MEASURES:
-        values[m] = F.lit(0).cast("bigint")
-    return rows.select(*[values[c].alias(c) for c in LEDGER_COLUMNS])
+    return conform(
+        rows,
+        LEDGER_COLUMNS,
+        defaults={m: 0 for m in MEASURES},
+        types={f.name: f.dataType for f in LEDGER.fields if f.name not in rows.columns},
+    )
 
 
 def append_to_ledger(ledger: DataFrame, increment: DataFrame, shared_dates: DataFrame,

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
 
@@ -26,14 +27,26 @@ def batch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(conf).exists(target)
+
+
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
-                order: Sequence[str] | None = None) -> DataFrame:
+                order: Sequence[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Resolve the table: per key, the row with the greatest ``order`` values.
 
     Without ``order`` the row of the latest batch wins (running aggregates).
     Keys compare with nulls equal. The resolution is a grouped maximum, which
     combines map-side, so a hot key costs one row per task before the shuffle.
+    A stream that has not written a batch yet reads as an empty ``schema``.
     """
+    if not table_exists(spark, table_path):
+        if schema is None:
+            raise FileNotFoundError(f"no batch has been written to {table_path} yet")
+        return spark.createDataFrame([], schema)
     written = spark.read.parquet(table_path)
     order = list(order) if order else [BATCH_COLUMN]
     values = [c for c in written.columns if c not in keys and c not in order and c != BATCH_COLUMN]
