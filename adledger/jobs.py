@@ -253,7 +253,7 @@ def project_report(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, thr
     """Active projects' rows of the new ledger, written as the daily report CSV."""
     folder = out or fresh_folder(spark, "report")
     rows = _report_rows(spark, root, as_of, since, threshold, folder)
-    write_csv(rows, run.RunPaths(folder, as_date(as_of)).report, encoding)
+    write_csv(rows, run.RunPaths(folder, as_date(as_of)).report, encoding, single_file=False)
     return rows
 
 

@@ -233,7 +233,10 @@ def run_daily(inputs: Inputs, out_root: str, as_of, since=DEFAULT_SINCE, on_over
 
     report_obs = Observation("report")
     report = project_report(ledger, plan.active)
-    write_csv(report.observe(report_obs, F.count(F.lit(1)).alias("rows")), paths.report, encoding)
+    # The report holds every ledger row of the active projects: written in
+    # parallel parts, unlike the export, which only holds the day's rows.
+    write_csv(report.observe(report_obs, F.count(F.lit(1)).alias("rows")), paths.report, encoding,
+              single_file=False)
 
     summary = (
         plan.as_of,
