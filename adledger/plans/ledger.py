@@ -9,6 +9,8 @@ measure columns.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,10 @@ DEFAULT_THRESHOLD = 1000
 OVERLAP_POLICIES = ("replace", "keep", "fail")
 GAP_POLICIES = ("continue", "fail")
 
+# How far before the feed's first date the ledger's last date is looked for
+# before falling back to the whole date column.
+RECENT_DAYS = 31
+
 
 def land_ledger(ledger: DataFrame, strict: bool = True) -> DataFrame:
     """The ledger with numeric estimates; no row is dropped, merged or cleaned otherwise.
@@ -56,36 +62,80 @@ def _dates_by_side(ledger: DataFrame, feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def overlap_dates(ledger: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def feed_date_range(feed_rows: DataFrame) -> tuple[_dt.date | None, _dt.date | None]:
+    """First and last non-null date of the day's feed (one small aggregate)."""
+    row = feed_rows.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def ledger_between(ledger: DataFrame, lo, hi) -> DataFrame:
+    """Ledger rows dated within [lo, hi].
+
+    The bounds are literals, so the filter reaches the Parquet scan and row
+    groups whose date statistics lie outside are never read: comparing a few
+    days of feed with the ledger touches a few days of ledger.
+    """
+    if lo is None or hi is None:
+        return ledger.where(F.lit(False))
+    return ledger.where(F.col("dt").between(F.lit(lo), F.lit(hi)))
+
+
+def overlap_dates(ledger: DataFrame, feed_rows: DataFrame, date_range=None) -> DataFrame:
     """Dates held by both the ledger and the day's raw feed, with row counts per side."""
-    return _dates_by_side(ledger, feed_rows).where(
+    lo, hi = date_range if date_range is not None else feed_date_range(feed_rows)
+    return _dates_by_side(ledger_between(ledger, lo, hi), feed_rows).where(
         (F.col("ledger_rows") > 0) & (F.col("feed_rows") > 0)
     )
 
 
-def continuity_check(ledger: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def last_ledger_date(ledger: DataFrame, near: _dt.date | None, recent_days: int = RECENT_DAYS):
+    """The ledger's last date, looking first at the ``recent_days`` before ``near``.
+
+    If any ledger row lies on or after that point, the maximum over those rows
+    is the maximum over all, and only recent row groups are read. Only a ledger
+    that ends long before the feed needs a pass over the whole date column.
+    """
+    if near is not None:
+        since = near - _dt.timedelta(days=recent_days)
+        recent = ledger.where(F.col("dt") >= F.lit(since)).agg(F.max("dt")).first()[0]
+        if recent is not None:
+            return recent
+    return ledger.agg(F.max("dt")).first()[0]
+
+
+CONTINUITY = T.StructType(
+    [
+        T.StructField("ledger_max", T.DateType()),
+        T.StructField("feed_min", T.DateType()),
+        T.StructField("days", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("shared_dates", T.LongType()),
+    ]
+)
+
+
+def continuity_status(ledger_max, feed_min) -> tuple[int | None, str | None]:
+    """Days from the ledger's last date to the feed's first, and what that means."""
+    if ledger_max is None:
+        return None, "contiguous"
+    if feed_min is None:
+        return None, None
+    days = (feed_min - ledger_max).days
+    return days, "overlap" if days < 1 else "contiguous" if days == 1 else "gap"
+
+
+def continuity_check(ledger: DataFrame, feed_rows: DataFrame, date_range=None) -> DataFrame:
     """Ledger's last date against the feed's first: 'overlap', 'contiguous' or 'gap'.
 
     An empty ledger counts as contiguous. Holes inside either input are not
-    looked at; shared_dates counts the dates both hold.
+    looked at; shared_dates counts the dates both hold. Three small
+    aggregates, each reading only the ledger dates it needs.
     """
-    per_date = _dates_by_side(ledger, feed_rows)
-    summary = per_date.agg(
-        F.max(F.when(F.col("ledger_rows") > 0, F.col("dt"))).alias("ledger_max"),
-        F.min(F.when(F.col("feed_rows") > 0, F.col("dt"))).alias("feed_min"),
-        F.count(F.when((F.col("ledger_rows") > 0) & (F.col("feed_rows") > 0), 1)).alias("shared_dates"),
-    )
-    days = F.datediff("feed_min", "ledger_max")
-    status = (
-        F.when(F.col("ledger_max").isNull(), F.lit("contiguous"))
-        .when(days < 1, F.lit("overlap"))
-        .when(days == 1, F.lit("contiguous"))
-        .when(days > 1, F.lit("gap"))
-    )
-    return summary.select(
-        "ledger_max", "feed_min", days.cast("int").alias("days"), status.alias("status"),
-        F.col("shared_dates").cast("bigint").alias("shared_dates"),
-    )
+    lo, hi = date_range if date_range is not None else feed_date_range(feed_rows)
+    ledger_max = last_ledger_date(ledger, lo)
+    shared = overlap_dates(ledger, feed_rows, (lo, hi)).count()
+    days, status = continuity_status(ledger_max, lo)
+    return ledger.sparkSession.createDataFrame([(ledger_max, lo, days, status, shared)], CONTINUITY)
 
 
 def increment_rows(enriched: DataFrame) -> DataFrame:

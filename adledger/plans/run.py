@@ -28,6 +28,7 @@ from adledger.plans.ledger import (
     append_to_ledger,
     continuity_check,
     correction_rows,
+    feed_date_range,
     increment_rows,
     land_ledger,
     overlap_dates,
@@ -104,13 +105,18 @@ class DailyPlan:
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)
 
+    @cached_property
+    def feed_dates(self):
+        """First and last date of the day's feed, which bound every ledger date lookup."""
+        return feed_date_range(self.feed.rows)
+
     @cached_property
     def continuity(self) -> DataFrame:
-        return continuity_check(self.inputs.ledger, self.feed.rows)
+        return continuity_check(self.inputs.ledger, self.feed.rows, self.feed_dates)
 
     @cached_property
     def shared_dates(self) -> DataFrame:
-        return overlap_dates(self.inputs.ledger, self.feed.rows).select("dt")
+        return overlap_dates(self.inputs.ledger, self.feed.rows, self.feed_dates).select("dt")
 
     def appended(self, policy: str = "replace") -> DataFrame:
         return append_to_ledger(self.ledger, increment_rows(self.enriched), self.shared_dates, policy)

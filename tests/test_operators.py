@@ -49,3 +49,11 @@ def test_restatement_joins_the_ledger_once(spark, small_dir):
     assert text.count("FileScan parquet") >= 1
     scans_of_ledger = [line for line in text.splitlines() if "FileScan parquet" in line and "ledger.parquet" in line]
     assert len(scans_of_ledger) == 1
+
+
+def test_ledger_date_lookups_reach_the_scan(spark, small_dir):
+    """Comparing the day's feed with the ledger reads only ledger row groups near the feed's dates."""
+    text = _plan_text(jobs.overlap_dates(spark, small_dir))
+    ledger_scans = [line for line in text.splitlines() if "FileScan" in line and "ledger.parquet" in line]
+    assert ledger_scans and all("GreaterThanOrEqual(dt," in s and "LessThanOrEqual(dt," in s
+                                for s in ledger_scans)
