@@ -135,15 +135,21 @@ def delivery_pacing(current: DataFrame, ledger: DataFrame, as_of, since=EARLIEST
 def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
     """Slot-days held more than once, with their number of distinct versions.
 
-    Two aggregations: whole rows first (nulls equal), then keys. Each combines
-    map-side, so a heavily repeated key never lands in one task whole.
+    Repeated keys are found from the three key columns alone; only the rows
+    of those keys are then grouped whole (nulls equal) to count versions, so
+    the wide shuffle carries the repeated rows, not the ledger. When the
+    repeated keys are few, adaptive execution broadcasts them after measuring
+    and the ledger is only scanned. Every aggregation combines map-side.
     """
-    cols = ledger.columns
-    versions = ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        ledger.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    )
+    rows = join_null_safe(ledger, repeated.select(*KEY), KEY, "left_semi")
+    versions = rows.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*KEY).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")
+        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
-    return per_key.where(F.col("rows") > 1).select(*KEY, F.col("rows").cast("bigint"), "versions")
+    return per_key.select(*KEY, "rows", "versions")
 
 
 def ledger_date_holes(ledger: DataFrame, since=EARLIEST) -> DataFrame:
