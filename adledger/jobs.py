@@ -279,7 +279,8 @@ def daily_run(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, on_overl
               encoding: str = "GBK") -> DataFrame:
     """Run the daily batch for one date; returns the run summary row."""
     return run.run_daily(Inputs(spark, root), out or fresh_folder(spark, "daily_run"), as_of, since,
-                         on_overlap, on_gap, threshold, encoding=encoding)
+                         on_overlap, on_gap, threshold, encoding=encoding,
+                         input_ledger_path=table_path(root, "ledger"))
 
 
 def replay_daily_runs(spark: SparkSession, root: str, first="2024-06-25", last="2024-06-30",
