@@ -167,7 +167,7 @@ def continuity_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def overlap_dates(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Dates both the ledger and the day's feed hold."""
     plan = _plan(spark, root, as_of)
-    return ledger.overlap_dates(plan.inputs.ledger, plan.feed.rows)
+    return ledger.overlap_dates(plan.inputs.ledger, plan.feed.rows, plan.feed_dates)
 
 
 def append_increment(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE) -> DataFrame:

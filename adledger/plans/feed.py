@@ -35,12 +35,15 @@ class NoFeedFile(LookupError):
 
 @dataclass(frozen=True)
 class ChosenFeed:
-    """The day's feed: its file name, day count and the window the name declares."""
+    """The day's feed: its file name, day count, the window the name declares,
+    and the first and last dates its lines carry."""
 
     file_name: str
     k: int
     as_of: _dt.date
     rows: DataFrame
+    first_dt: _dt.date | None = None
+    last_dt: _dt.date | None = None
 
     @property
     def window_start(self) -> _dt.date:
@@ -51,22 +54,30 @@ class ChosenFeed:
         return self.as_of - _dt.timedelta(days=1)
 
 
-def chosen_feed_name(feed: DataFrame, as_of) -> str:
-    """Name of the file carrying the run date: the first in code-point order.
+def _candidates(feed: DataFrame, as_of) -> tuple[str, list]:
+    """Every file carrying the run date, with the dates its lines span.
 
-    Two pushes on one day are normal ('… (1).csv'); ordering by name makes the
-    pick repeatable. Only one aggregated value reaches the driver.
+    One aggregate over the feed's file names and dates; a day has one or a
+    few pushes, so only a few rows reach the driver.
     """
     tag = "_" + yyyymmdd(as_of)
-    name = (
-        feed.select("file_name")
+    rows = (
+        feed.select("file_name", "dt")
         .where(F.col("file_name").contains(tag))
-        .agg(F.min("file_name"))
-        .first()[0]
+        .groupBy("file_name")
+        .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+        .collect()
     )
-    if name is None:
-        raise NoFeedFile(f"no delivery feed file carries the run date {as_of} (looked for '{tag}')")
-    return name
+    return tag, rows
+
+
+def chosen_feed_name(feed: DataFrame, as_of) -> str:
+    """Name of the file carrying the run date: the first in code-point order.
+
+    Two pushes on one day are normal ('… (1).csv'); ordering by name makes the
+    pick repeatable.
+    """
+    return choose_feed(feed, as_of).file_name
 
 
 def days_in_name(file_name: str) -> int:
@@ -78,9 +89,14 @@ def days_in_name(file_name: str) -> int:
 
 def choose_feed(feed: DataFrame, as_of) -> ChosenFeed:
     as_of = as_date(as_of)
-    name = chosen_feed_name(feed, as_of)
+    tag, candidates = _candidates(feed, as_of)
+    if not candidates:
+        raise NoFeedFile(f"no delivery feed file carries the run date {as_of} (looked for '{tag}')")
+    # Python orders strings by code point, as the file names must be ordered.
+    first = min(candidates, key=lambda r: r["file_name"])
+    name = first["file_name"]
     rows = feed.where(F.col("file_name") == name)
-    return ChosenFeed(name, days_in_name(name), as_of, rows)
+    return ChosenFeed(name, days_in_name(name), as_of, rows, first["first_dt"], first["last_dt"])
 
 
 def select_feed_file(feed: DataFrame, as_of) -> DataFrame:

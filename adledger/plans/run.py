@@ -28,7 +28,6 @@ from adledger.plans.ledger import (
     append_to_ledger,
     continuity_check,
     correction_rows,
-    feed_date_range,
     increment_rows,
     land_ledger,
     overlap_dates,
@@ -105,10 +104,10 @@ class DailyPlan:
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)
 
-    @cached_property
+    @property
     def feed_dates(self):
         """First and last date of the day's feed, which bound every ledger date lookup."""
-        return feed_date_range(self.feed.rows)
+        return self.feed.first_dt, self.feed.last_dt
 
     @cached_property
     def continuity(self) -> DataFrame:
