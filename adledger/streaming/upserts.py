@@ -5,6 +5,11 @@ replacing that folder if the batch runs again after a failure; the
 checkpoint then marks the batch done. Readers resolve each key to its
 winning row (merge on read), so every batch lands exactly once and an
 upsert never rewrites the rows of keys it does not touch.
+
+Every ``base_every`` batches the stream also writes the resolved table as a
+base, ``<table>_base/upto=<id>``. Readers start from the latest complete base
+and resolve only the batches after it, so reading stays proportional to the
+keys plus recent changes, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -18,36 +23,81 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch"
 
 
-def batch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each micro-batch to its own folder."""
+def base_path(table_path: str) -> str:
+    return table_path.rstrip("/") + "_base"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
-    return write
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target, jvm
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(conf).exists(target)
+    fs, target, _ = _fs(spark, path)
+    return fs.exists(target)
+
+
+def latest_base(spark: SparkSession, table_path: str, upto: int | None = None) -> int | None:
+    """Batch id of the latest complete base (at or before ``upto``), if any."""
+    fs, folder, jvm = _fs(spark, base_path(table_path))
+    if not fs.exists(folder):
+        return None
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        batch_id = int(name[len("upto="):])
+        if fs.exists(done) and (upto is None or batch_id <= upto):
+            found.append(batch_id)
+    return max(found) if found else None
+
+
+def batch_writer(table_path: str, keys: Sequence[str] | None = None,
+                 order: Sequence[str] | None = None, base_every: int = 0
+                 ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch to its own folder.
+
+    With ``keys`` and ``base_every``, every ``base_every``-th batch also writes
+    the resolved table as a new base. A batch that runs again after a failure
+    rewrites both, so the result is the same.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        if keys is not None and base_every and batch_id > 0 and batch_id % base_every == 0:
+            resolved = read_latest(batch.sparkSession, table_path, keys, order, upto=batch_id)
+            resolved.write.mode("overwrite").parquet(f"{base_path(table_path)}/upto={batch_id}")
+
+    return write
 
 
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
-                order: Sequence[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+                order: Sequence[str] | None = None, schema: T.StructType | None = None,
+                upto: int | None = None) -> DataFrame:
     """Resolve the table: per key, the row with the greatest ``order`` values.
 
     Without ``order`` the row of the latest batch wins (running aggregates).
     Keys compare with nulls equal. The resolution is a grouped maximum, which
     combines map-side, so a hot key costs one row per task before the shuffle.
-    A stream that has not written a batch yet reads as an empty ``schema``.
+    Only the latest complete base and the batches after it are read; ``upto``
+    limits the batches. A stream that has not written a batch yet reads as an
+    empty ``schema``.
     """
     if not table_exists(spark, table_path):
         if schema is None:
             raise FileNotFoundError(f"no batch has been written to {table_path} yet")
         return spark.createDataFrame([], schema)
     written = spark.read.parquet(table_path)
+    if upto is not None:
+        written = written.where(F.col(BATCH_COLUMN) <= upto)
+    base_id = latest_base(spark, table_path, upto)
+    if base_id is not None:
+        base = spark.read.parquet(f"{base_path(table_path)}/upto={base_id}").withColumn(
+            BATCH_COLUMN, F.lit(base_id).cast(written.schema[BATCH_COLUMN].dataType))
+        written = base.unionByName(written.where(F.col(BATCH_COLUMN) > base_id))
     order = list(order) if order else [BATCH_COLUMN]
     values = [c for c in written.columns if c not in keys and c not in order and c != BATCH_COLUMN]
     best = written.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_best"))
