@@ -41,19 +41,26 @@ from adledger.sources.files import fresh_folder, snapshot_complete, write_csv, w
 from adledger.sources.tables import Inputs
 
 
-def _materialise(df: DataFrame, name: str) -> DataFrame:
+def _materialise(df: DataFrame, name: str, made: list[str]) -> DataFrame:
     """Compute ``df`` once, write it to the shared folder and read it back.
 
     This cuts the lineage: later branches read the written table, and losing
     an executor afterwards does not force a recomputation from the inputs.
     (An eager ``checkpoint()`` would compute the plan twice: once to count,
-    once more to write its files.)
+    once more to write its files.) The new folder is recorded in ``made``.
     """
     path = fresh_folder(df.sparkSession, f"run_parts/{name}")
+    made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _remove(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class RunRefused(RuntimeError):
     """The overlap or gap policy stops the run before anything is written."""
 
@@ -70,6 +77,17 @@ class DailyPlan:
     def __post_init__(self):
         self.as_of = as_date(self.as_of)
         self.since = as_date(self.since)
+        self._made: list[str] = []
+
+    def release(self) -> None:
+        """Remove the intermediate tables this plan wrote; its frames then stop working.
+
+        Only folders this plan created are removed, never an input or output.
+        """
+        while self._made:
+            _remove(self.inputs.spark, self._made.pop())
+        self.__dict__.pop("padded", None)
+        self.__dict__.pop("enriched", None)
 
     @cached_property
     def feed(self) -> ChosenFeed:
@@ -94,12 +112,12 @@ class DailyPlan:
         """
         padded = pad_feed(self.feed.rows, self.inputs.schedule_current, self.inputs.ledger,
                           self.as_of, self.since)
-        return _materialise(padded, "padded")
+        return _materialise(padded, "padded", self._made)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """Enriched rows, computed once: the export, the increment and reports share them."""
-        return _materialise(enrich_feed(self.padded, self.schedule), "enriched")
+        return _materialise(enrich_feed(self.padded, self.schedule), "enriched", self._made)
 
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)
@@ -221,13 +239,20 @@ def run_daily(inputs: Inputs, out_root: str, as_of, since=DEFAULT_SINCE, on_over
     path depends only on ``out_root`` and the date, and is overwritten whole,
     so a rerun after a stop replaces partial files and never doubles rows.
     """
-    spark = inputs.spark
     plan = DailyPlan(inputs, as_of, since, threshold)
     paths = RunPaths(out_root.rstrip("/"), plan.as_of)
     if input_ledger_path and input_ledger_path.rstrip("/") == paths.ledger:
         raise ValueError("the new ledger must not be written over the input ledger")
     status, policy = check_policies(plan, on_overlap, on_gap)
+    try:
+        return _write_outputs(plan, paths, status, policy, skip, encoding)
+    finally:
+        plan.release()
+
 
+def _write_outputs(plan: DailyPlan, paths: RunPaths, status: str, policy: str, skip: int,
+                   encoding: str) -> DataFrame:
+    spark = plan.inputs.spark
     export_obs = Observation("export")
     write_csv(plan.export(skip).observe(export_obs, F.count(F.lit(1)).alias("rows")), paths.export,
               encoding)
@@ -272,7 +297,10 @@ def replay_daily_runs(inputs: Inputs, work_root: str, first, last, since=DEFAULT
         path = f"{work_root.rstrip('/')}/step={day.isoformat()}"
         if not snapshot_complete(spark, path):
             plan = DailyPlan(current, day, since, threshold)
-            write_ledger_snapshot(plan.new_ledger("replace"), path)
+            try:
+                write_ledger_snapshot(plan.new_ledger("replace"), path)
+            finally:
+                plan.release()
         current = inputs.replace(ledger=read_ledger_snapshot(spark, path))
         day += _dt.timedelta(days=1)
     if path is None:

@@ -53,3 +53,16 @@ def test_daily_run_never_writes_over_its_input_ledger(spark, small_dir):
         root = "/nowhere/runs"
         run_daily(Inputs(spark, small_dir), root, "2024-06-28", on_overlap="replace",
                   input_ledger_path=f"{root}/ledger/as_of=2024-06-28")
+
+
+def test_daily_run_removes_only_its_own_intermediate_tables(spark, small_dir, scratch):
+    from adledger.plans.run import DailyPlan
+    from adledger.sources.tables import Inputs
+
+    plan = DailyPlan(Inputs(spark, small_dir), "2024-06-28")
+    plan.enriched
+    made = list(plan._made)
+    assert len(made) == 2 and all(os.path.isdir(p.replace("file:", "")) for p in made)
+    plan.release()
+    assert not any(os.path.exists(p.replace("file:", "")) for p in made)
+    assert os.path.exists(os.path.join(small_dir, "ledger.parquet"))
