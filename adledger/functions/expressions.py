@@ -87,6 +87,7 @@ def zero_to_null(value: Column | str) -> Column:
 
 
 def month_start(dt: Column | str) -> Column:
+    """First day of the date's month."""
     return F.trunc(_col(dt), "month")
 
 
@@ -115,8 +116,10 @@ def in_window(dt: Column | str, start: Column, end: Column) -> Column:
 
 
 def as_date(value: _dt.date | str) -> _dt.date:
+    """A date from a date or an ISO text (yyyy-mm-dd)."""
     return _dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
 def yyyymmdd(value: _dt.date | str) -> str:
+    """The run date as it appears in file names."""
     return as_date(value).strftime("%Y%m%d")

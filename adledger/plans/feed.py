@@ -81,6 +81,7 @@ def chosen_feed_name(feed: DataFrame, as_of) -> str:
 
 
 def days_in_name(file_name: str) -> int:
+    """The day count k a feed file name declares."""
     found = re.search(FEED_DAYS_PATTERN, file_name)
     if not found:
         raise ValueError(f"feed file name has no day count: {file_name!r}")
@@ -88,6 +89,7 @@ def days_in_name(file_name: str) -> int:
 
 
 def choose_feed(feed: DataFrame, as_of) -> ChosenFeed:
+    """The day's feed file (first by name among those carrying the run date); an error if none."""
     as_of = as_date(as_of)
     tag, candidates = _candidates(feed, as_of)
     if not candidates:

@@ -226,6 +226,7 @@ def write_ledger_snapshot(ledger: DataFrame, path: str) -> None:
 
 
 def read_ledger_snapshot(spark, path: str) -> DataFrame:
+    """A written ledger snapshot in ledger column order (the month folder column dropped)."""
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 

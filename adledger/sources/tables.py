@@ -10,6 +10,7 @@ from adledger.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Where input table ``name`` lives under ``root``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
 
 

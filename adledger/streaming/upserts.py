@@ -24,6 +24,7 @@ BATCH_COLUMN = "batch"
 
 
 def base_path(table_path: str) -> str:
+    """Folder holding the resolved bases of a keyed table."""
     return table_path.rstrip("/") + "_base"
 
 
@@ -34,6 +35,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, target, _ = _fs(spark, path)
     return fs.exists(target)
 
