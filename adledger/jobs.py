@@ -148,7 +148,7 @@ def daily_export(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, skip:
     rows = plan.export(skip)
     folder = out or fresh_folder(spark, "export")
     paths = run.RunPaths(folder, plan.as_of)
-    write_csv(rows, paths.export, encoding)
+    write_csv(rows, paths.export, encoding, single_file=plan.export_fits_one_file())
     return rows
 
 

@@ -61,6 +61,12 @@ def _remove(spark, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+# The export is written as one file, as people open it, while it has at most
+# this many rows; a larger one (say, a first run backfilling years of bookings)
+# is written in parallel parts instead of through a single task.
+EXPORT_SINGLE_FILE_ROWS = 5_000_000
+
+
 class RunRefused(RuntimeError):
     """The overlap or gap policy stops the run before anything is written."""
 
@@ -122,6 +128,14 @@ class DailyPlan:
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)
 
+    def export_fits_one_file(self, limit: int = EXPORT_SINGLE_FILE_ROWS) -> bool:
+        """Whether the export is small enough for one file.
+
+        The enriched rows are a written table, so counting them reads Parquet
+        footers, not data; the export has at most that many rows.
+        """
+        return self.enriched.count() <= limit
+
     @property
     def feed_dates(self):
         """First and last date of the day's feed, which bound every ledger date lookup."""
@@ -256,7 +270,7 @@ def _write_outputs(plan: DailyPlan, paths: RunPaths, status: str, policy: str, s
     spark = plan.inputs.spark
     export_obs = Observation("export")
     write_csv(plan.export(skip).observe(export_obs, F.count(F.lit(1)).alias("rows")), paths.export,
-              encoding)
+              encoding, single_file=plan.export_fits_one_file())
 
     write_ledger_snapshot(plan.new_ledger(policy), paths.ledger)
     ledger = read_ledger_snapshot(spark, paths.ledger)

@@ -66,3 +66,17 @@ def test_daily_run_removes_only_its_own_intermediate_tables(spark, small_dir, sc
     plan.release()
     assert not any(os.path.exists(p.replace("file:", "")) for p in made)
     assert os.path.exists(os.path.join(small_dir, "ledger.parquet"))
+
+
+def test_a_large_export_is_written_in_parts(spark, small_dir, scratch):
+    from adledger.plans.run import DailyPlan
+    from adledger.sources.files import write_csv
+    from adledger.sources.tables import Inputs
+
+    plan = DailyPlan(Inputs(spark, small_dir), "2024-06-28")
+    assert plan.export_fits_one_file()
+    assert not plan.export_fits_one_file(limit=1)
+    write_csv(plan.export().repartition(3), os.path.join(scratch, "parts.csv"), "UTF-8",
+              single_file=plan.export_fits_one_file(limit=1))
+    assert len(glob.glob(os.path.join(scratch, "parts.csv", "part-*.csv"))) == 3
+    plan.release()
