@@ -70,6 +70,12 @@ def rebuild_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return feed.rebuild_from_feeds(Inputs(spark, root).delivery_feed)
 
 
+def late_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines dated before their file's window whose numbers differ from the ledger's."""
+    i = Inputs(spark, root)
+    return feed.late_feed_lines(i.delivery_feed, i.ledger)
+
+
 # --- Bookings ---------------------------------------------------------------
 
 def land_schedules(spark: SparkSession, root: str) -> DataFrame:

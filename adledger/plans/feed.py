@@ -11,7 +11,7 @@ import datetime as _dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.expressions import (
@@ -225,3 +225,48 @@ def rebuild_from_feeds(feed: DataFrame) -> DataFrame:
     rows = dated.join(last_file, ["dt", "file_name"], "left_semi")
     kept = first_per_key(rows, KEY, ["line_no"], keep=["line_no", "impressions", "clicks", "file_name"])
     return kept.select("dt", "project_id", "slot_id", "impressions", "clicks", "file_name", "line_no")
+
+
+def _all_equal(value: str, rows: str, prefix: str) -> Column:
+    """True when every ledger row of a key holds the line's value (nulls equal)."""
+    v = F.col(value)
+    n, mn, mx = F.col(prefix + "_count"), F.col(prefix + "_min"), F.col(prefix + "_max")
+    return F.when(v.isNull(), n == 0).otherwise((n == F.col(rows)) & (mn == v) & (mx == v))
+
+
+def late_feed_lines(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Feed lines dated before their file's window that disagree with the ledger.
+
+    A file named for run date R with k days covers R-k .. R-1; a line dated
+    earlier is a late re-send. It matters when the ledger already holds its
+    slot-day with other impressions or clicks. The ledger is first cut to the
+    late lines' keys, then reduced to one summary row per key (row count,
+    non-null counts, min and max), so a key held many times is compared once
+    and no line is paired with every ledger row of its key.
+    """
+    landed = land_feed_files(feed)
+    late = landed.where(
+        F.col("dt").isNotNull() & F.col("project_id").isNotNull() & F.col("slot_id").isNotNull()
+        & (F.col("dt") < F.date_sub("run_date", F.col("k")))
+    )
+    held = ledger.select(*KEY, "impressions", "clicks").join(
+        late.select(*KEY).distinct(), KEY, "left_semi"
+    )
+    per_key = held.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("ledger_rows"),
+        F.count("impressions").alias("imp_count"),
+        F.min("impressions").alias("imp_min"),
+        F.max("impressions").alias("imp_max"),
+        F.count("clicks").alias("clk_count"),
+        F.min("clicks").alias("clk_min"),
+        F.max("clicks").alias("clk_max"),
+    )
+    joined = late.join(per_key, KEY, "inner")
+    agrees = _all_equal("impressions", "ledger_rows", "imp") & _all_equal("clicks", "ledger_rows", "clk")
+    return joined.where(~agrees).select(
+        "file_name", "line_no", "run_date", "k", *KEY, "impressions", "clicks", "ledger_rows",
+        F.col("imp_min").alias("ledger_min_impressions"),
+        F.col("imp_max").alias("ledger_max_impressions"),
+        F.col("clk_min").alias("ledger_min_clicks"),
+        F.col("clk_max").alias("ledger_max_clicks"),
+    )

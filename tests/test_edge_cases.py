@@ -8,6 +8,7 @@ from decimal import Decimal
 from adledger.plans.backfill import missing_slot_days, pad_feed
 from adledger.plans.enrich import enrich_feed
 from adledger.plans.export import skip_first
+from adledger.plans.feed import late_feed_lines
 from adledger.plans.ledger import (
     apply_corrections,
     correction_rows,
@@ -153,3 +154,36 @@ def test_backfill_window(spark):
     ledger = spark.createDataFrame([], LEDGER_RAW)
     got = sorted(tuple(r) for r in missing_slot_days(current, ledger, "2024-01-05").collect())
     assert got == [(D(2024, 1, 4), 5, 2)]
+
+
+def test_late_feed_lines_report_only_early_lines_that_disagree(spark):
+    # A 3-day file run on 2024-01-10 covers 2024-01-07 .. 2024-01-09.
+    name = "promo_delivery_push_3d_20240110.csv"
+
+    def line(no, day, pid, sid, imp):
+        return (no, name, PUSHED, day, pid, sid, "cr", imp, 1)
+
+    feed = spark.createDataFrame([
+        line(1, D(2024, 1, 3), 1, 10, 5),        # early, ledger says 10
+        line(2, D(2024, 1, 3), 1, 11, 10),       # early, ledger agrees
+        line(3, D(2024, 1, 8), 1, 12, 99),       # in the window
+        line(4, D(2024, 1, 4), 1, 13, 7),        # early, ledger lacks the key
+        line(5, D(2024, 1, 4), 2, 20, 10),       # early, ledger holds the key twice
+        line(6, None, 2, 20, 10),                # no date
+        line(7, D(2024, 1, 5), 2, 21, None),     # null on both sides agrees
+        line(8, D(2024, 1, 5), 2, 22, None),     # null against a number
+    ], DELIVERY_FEED)
+    ledger = spark.createDataFrame([
+        ledger_row(D(2024, 1, 3), 1, 10, imp=10),
+        ledger_row(D(2024, 1, 3), 1, 11, imp=10),
+        ledger_row(D(2024, 1, 8), 1, 12, imp=1),
+        ledger_row(D(2024, 1, 4), 2, 20, imp=10),
+        ledger_row(D(2024, 1, 4), 2, 20, imp=12),
+        ledger_row(D(2024, 1, 5), 2, 21, imp=None),
+        ledger_row(D(2024, 1, 5), 2, 22, imp=3),
+    ], LEDGER_RAW)
+    got = {
+        r["line_no"]: (r["ledger_rows"], r["ledger_min_impressions"], r["ledger_max_impressions"])
+        for r in late_feed_lines(feed, ledger).collect()
+    }
+    assert got == {1: (1, 10, 10), 5: (2, 10, 12), 8: (1, 3, 3)}
