@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,11 +123,9 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
     """The documents with a score of at least ``threshold``, with all their columns."""
-    schema = docs.schema
-
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(text or "").encode("utf-8") for text in batch[text_column]]
-            yield batch[model.scores(texts) >= threshold]
+            texts = [(text or "").encode("utf-8") for text in batch.column(text_column).to_pylist()]
+            yield batch.filter(pa.array(model.scores(texts) >= threshold))
 
-    return docs.mapInPandas(keep, schema)
+    return docs.mapInArrow(keep, docs.schema)
