@@ -180,8 +180,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, open_bins: int = 1024
             places = [packer.place(n) for n in batch["length"]]
             yield batch.assign(_bin=[base + b for b, _ in places], _at=[at for _, at in places], _open=-1)
         left = packer.still_open()
-        ends = dict.fromkeys(placed_type.names) | {"_bin": [base + b for b in left], "_open": list(left.values())}
-        yield pd.DataFrame(ends, index=range(len(left)), columns=placed_type.names)
+        ends = {name: pd.Series([None] * len(left), dtype=object) for name in placed_type.names}
+        yield pd.DataFrame(ends | {"_bin": [base + b for b in left], "_open": list(left.values())})
 
     placed = settled(pieces.mapInPandas(first, placed_type), "packing_bins")
 
