@@ -45,7 +45,7 @@ _BLOCK_END = re.compile(r"\s+")
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with the path of containers around it.
 
-    A path lists containers from the outside, like ``/body/div.post/``;
+    A path lists containers from the outside, like ``/page/body/div.post/``;
     furniture has a ``!`` before its name. References are decoded and white
     space is made single blanks. Unclosed and stray tags do no harm.
     """
@@ -57,7 +57,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         text = _BLOCK_END.sub(" ", html.unescape("".join(words))).strip()
         words.clear()
         if text:
-            blocks.append(("/" + "".join(name + "/" for _, name in stack), text))
+            blocks.append(("/page/" + "".join(name + "/" for _, name in stack), text))
 
     at = 0
     while True:
