@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from adledger.schemas import MOBILE, MOBILE_SUBTYPE
+from adledger.schemas import ESTIMATES, MOBILE, MOBILE_SUBTYPE
 
 # The feed file name carries the day count and the run date:
 # promo_delivery_push_<k>d_<yyyyMMdd>[ (n)].csv
@@ -38,20 +39,30 @@ def report_label(media: Column | str) -> Column:
     return F.when(m.contains(MOBILE_SUBTYPE), F.lit(MOBILE)).otherwise(m)
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space around it: tabs, line breaks and full-width spaces too."""
+    return F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def parse_booking_date(text: Column | str) -> Column:
     """Read a hand-typed booking date; anything unreadable becomes null.
 
     Only yyyy-M-d and yyyy/M/d naming a real calendar day are accepted, after
-    trimming surrounding spaces; '2024/2/30' and '2024.5.3' give null.
+    trimming white space of any kind; '2024/2/30' and '2024.5.3' give null.
     """
-    t = F.trim(_col(text))
+    t = trimmed(_col(text))
     return F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d")).when(
         t.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), F.try_to_date(t, "yyyy/M/d")
     )
 
 
+# A number as people type it. A cast alone would also take '12d', '0x1p3' and 'NaN'.
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _read_number(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
+    plain = trimmed(text)
+    return F.when(plain.rlike(_NUMBER), plain.try_cast("double"))
 
 
 def estimate_number(text: Column | str, strict: bool = True) -> Column:
@@ -72,6 +83,19 @@ def estimate_number(text: Column | str, strict: bool = True) -> Column:
     ).otherwise(value)
 
 
+def refuse_unreadable_estimates(rows: DataFrame) -> None:
+    """Raise ValueError if an estimate cell of ``rows`` is neither '-', null nor a number.
+
+    Reads the text estimate columns only, and stops at the first bad cell.
+    """
+    for name in ESTIMATES:
+        if isinstance(rows.schema[name].dataType, StringType):
+            bad = F.col(name).isNotNull() & estimate_number(name, strict=False).isNull()
+            found = rows.where(bad).select(name).first()
+            if found is not None:
+                raise ValueError(f"{name} is not a number: {found[0]!r}")
+
+
 def legacy_estimate_number(text: Column | str) -> Column:
     """The older reading of an estimate: every '-' becomes '0' before parsing.
 

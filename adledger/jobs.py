@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.functions.expressions import as_date
+from adledger.functions.expressions import as_date, refuse_unreadable_estimates
 from adledger.plans import backfill, enrich, export, feed, insights, ledger, report, run, schedule
-from adledger.sources.files import fresh_folder, write_csv, write_snapshot
+from adledger.sources.files import DEFAULT_ENCODING, fresh_folder, shared_root, write_csv, write_snapshot
 from adledger.sources.tables import Inputs, table_path
 from adledger.streaming import feed_stream
 from adledger.streaming.feed_stream import StreamPaths
@@ -79,7 +79,10 @@ def late_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 # --- Bookings ---------------------------------------------------------------
 
 def land_schedules(spark: SparkSession, root: str) -> DataFrame:
-    """Both booking sheets as one typed schedule."""
+    """Both booking sheets as one typed schedule; an unreadable estimate stops the load at once."""
+    i = Inputs(spark, root)
+    for sheet in (i.schedule_history, i.schedule_current):
+        refuse_unreadable_estimates(sheet)
     return _landed_schedule(spark, root)
 
 
@@ -148,21 +151,23 @@ def export_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_export(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, skip: int = 1,
-                 out: str | None = None, encoding: str = "GBK") -> DataFrame:
+                 out: str | None = None, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The daily export, written as a CSV named with the run date."""
     plan = _plan(spark, root, as_of, since)
     rows = plan.export(skip)
     folder = out or fresh_folder(spark, "export")
     paths = run.RunPaths(folder, plan.as_of)
-    write_csv(rows, paths.export, encoding, single_file=plan.export_fits_one_file())
+    write_csv(rows, paths.export, encoding)
     return rows
 
 
 # --- Ledger -----------------------------------------------------------------
 
 def land_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger with numeric estimates, nothing dropped or merged."""
-    return ledger.land_ledger(Inputs(spark, root).ledger)
+    """The ledger with numeric estimates, nothing dropped or merged; an unreadable one stops the load at once."""
+    rows = Inputs(spark, root).ledger
+    refuse_unreadable_estimates(rows)
+    return ledger.land_ledger(rows)
 
 
 def continuity_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -227,13 +232,13 @@ def restatement_changes(spark: SparkSession, root: str, threshold=THRESHOLD) ->
 
 
 def new_ledger(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=THRESHOLD,
-               out: str | None = None, encoding: str = "GBK") -> DataFrame:
+               out: str | None = None, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The ledger a daily run writes: a new Parquet snapshot by month, plus a CSV copy."""
     plan = _plan(spark, root, as_of, since, threshold)
     paths = run.RunPaths(out or fresh_folder(spark, "new_ledger"), plan.as_of)
     run.write_ledger_snapshot(plan.new_ledger("replace"), paths.ledger)
     written = run.read_ledger_snapshot(spark, paths.ledger)
-    write_csv(written, paths.ledger_csv, encoding, single_file=False)
+    write_csv(written, paths.ledger_csv, encoding)
     return written
 
 
@@ -249,50 +254,46 @@ def register_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return report.register_anomalies(Inputs(spark, root).project_register)
 
 
-def _report_rows(spark: SparkSession, root: str, as_of, since, threshold, out) -> DataFrame:
-    written = new_ledger(spark, root, as_of, since, threshold, out)
-    return report.project_report(written, _plan(spark, root).active)
+def _report_rows(spark: SparkSession, root: str, as_of, since, threshold) -> DataFrame:
+    plan = _plan(spark, root, as_of, since, threshold)
+    return report.project_report(plan.active_ledger("replace"), plan.active)
 
 
 def project_report(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=THRESHOLD,
-                   out: str | None = None, encoding: str = "GBK") -> DataFrame:
+                   out: str | None = None, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Active projects' rows of the new ledger, written as the daily report CSV."""
     folder = out or fresh_folder(spark, "report")
-    rows = _report_rows(spark, root, as_of, since, threshold, folder)
-    write_csv(rows, run.RunPaths(folder, as_date(as_of)).report, encoding, single_file=False)
+    rows = _report_rows(spark, root, as_of, since, threshold)
+    write_csv(rows, run.RunPaths(folder, as_date(as_of)).report, encoding)
     return rows
 
 
 def project_report_totals(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE,
-                          threshold=THRESHOLD, out: str | None = None) -> DataFrame:
+                          threshold=THRESHOLD) -> DataFrame:
     """Daily totals per active project from the report rows."""
-    folder = out or fresh_folder(spark, "report_totals")
-    return report.project_report_totals(_report_rows(spark, root, as_of, since, threshold, folder))
+    return report.project_report_totals(_report_rows(spark, root, as_of, since, threshold))
 
 
 def project_monthly_spend(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE,
-                          threshold=THRESHOLD, out: str | None = None) -> DataFrame:
+                          threshold=THRESHOLD) -> DataFrame:
     """Monthly spend per project after the day's append and restatement."""
-    written = new_ledger(spark, root, as_of, since, threshold,
-                         out or fresh_folder(spark, "monthly_spend"))
-    return insights.project_monthly_spend(written)
+    return insights.project_monthly_spend(_plan(spark, root, as_of, since, threshold).new_ledger("replace"))
 
 
 # --- The daily batch --------------------------------------------------------
 
 def daily_run(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, on_overlap: str = "replace",
               on_gap: str = "fail", threshold=THRESHOLD, out: str | None = None,
-              encoding: str = "GBK") -> DataFrame:
+              encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Run the daily batch for one date; returns the run summary row."""
     return run.run_daily(Inputs(spark, root), out or fresh_folder(spark, "daily_run"), as_of, since,
-                         on_overlap, on_gap, threshold, encoding=encoding,
-                         input_ledger_path=table_path(root, "ledger"))
+                         on_overlap, on_gap, threshold, encoding=encoding)
 
 
 def replay_daily_runs(spark: SparkSession, root: str, first="2024-06-25", last="2024-06-30",
                       since=SINCE, threshold=THRESHOLD, out: str | None = None) -> DataFrame:
     """Catch up several run dates in turn, each on the previous step's snapshot."""
-    return run.replay_daily_runs(Inputs(spark, root), out or fresh_folder(spark, "replay"),
+    return run.replay_daily_runs(Inputs(spark, root), out or f"{shared_root(spark)}/adledger/replay",
                                  first, last, since, threshold)
 
 
@@ -404,7 +405,7 @@ def slot_delivery_streaks(spark: SparkSession, root: str, since=SINCE) -> DataFr
 def project_cost_drift(spark: SparkSession, root: str, threshold=THRESHOLD) -> DataFrame:
     """Per project and month: booked cost against the restated ledger's cost."""
     plan = _plan(spark, root, threshold=threshold)
-    restated = ledger.restate_ledger(plan.ledger, plan.corrections, plan.totals, threshold)
+    restated = ledger.apply_corrections(ledger.zero_high_projects(plan.ledger, threshold), plan.corrections)
     return insights.project_cost_drift(schedule.schedule_by_key(plan.schedule), restated)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,21 +21,20 @@ def first_per_key(
 ) -> DataFrame:
     """Keep one whole row per key: the one with the smallest ``order`` values.
 
-    Null key parts form keys like any other value. The pick is an aggregate of
-    the minimum struct (order columns first), so Spark combines map-side before
-    the shuffle: a hot key costs one row per map task, never one giant group.
-    ``count_as`` adds the number of rows each key had.
+    Null key parts form keys like any other value. Spark drops later rows
+    before the shuffle too, so a hot key costs one row per map task, never one
+    giant group. ``count_as`` adds the number of rows each key had; as every
+    row must be counted then, the pick is an aggregate of the minimum struct.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
+    if not count_as:
+        first = Window.partitionBy(*keys).orderBy(*order, *[c for c in keep if c not in order])
+        ranked = df.withColumn("_place", F.row_number().over(first)).where(F.col("_place") == 1)
+        return ranked.select(*keys, *keep)
     payload = list(order) + [c for c in keep if c not in order]
-    aggs = [F.min(F.struct(*[F.col(c) for c in payload])).alias("_first")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
+    aggs = [F.min(F.struct(*[F.col(c) for c in payload])).alias("_first"), F.count(F.lit(1)).alias(count_as)]
     grouped = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("_first")[c].alias(c) for c in keep]
-    if count_as:
-        cols.append(F.col(count_as))
-    return grouped.select(*cols)
+    return grouped.select(*keys, *[F.col("_first")[c].alias(c) for c in keep], count_as)
 
 
 def union_ranked(frames: Sequence[DataFrame], rank_col: str = "src") -> DataFrame:

@@ -40,8 +40,11 @@ def missing_slot_days(current: DataFrame, ledger: DataFrame, as_of, since=DEFAUL
     per task instead of sitting whole on one side of one task.
     """
     since = as_date(since)
-    have = ledger.where(F.col("dt") >= F.lit(since)).select(*KEY).distinct()
-    return expected_keys(current, as_of, since).select(*KEY).subtract(have)
+    expected = expected_keys(current, as_of, since).select(*KEY)
+    # At most one row per calendar day, so days without bookings go before the shuffle.
+    days = F.broadcast(expected.select("dt").distinct())
+    have = ledger.where(F.col("dt") >= F.lit(since)).select(*KEY).join(days, "dt", "left_semi").distinct()
+    return expected.subtract(have)
 
 
 def pad_feed(chosen_rows: DataFrame, current: DataFrame, ledger: DataFrame, as_of,

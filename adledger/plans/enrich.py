@@ -79,7 +79,7 @@ def enrich_feed(padded: DataFrame, landed_schedule: DataFrame) -> DataFrame:
 
 def unbooked_feed_rows(padded: DataFrame, landed_schedule: DataFrame) -> DataFrame:
     """Padded rows on slots their project never booked (no schedule row for the pair)."""
-    booked_pairs = landed_schedule.select(*PAIR)
+    booked_pairs = landed_schedule.select(*PAIR).distinct()
     return join_null_safe(padded, booked_pairs, PAIR, "left_anti").select(*PADDED_COLUMNS)
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adledger.operators.frames import apply_layout, join_null_safe
+from adledger.operators.frames import apply_layout
 from adledger.schemas import KEY, MEASURES
 
 
@@ -48,31 +48,23 @@ def read_layout(layout: DataFrame) -> tuple[list[tuple[str, str]], list[str]]:
     return renames, header
 
 
-def first_in_export_order(enriched: DataFrame) -> DataFrame:
-    """The first row in export order: feed lines by line_no, then added rows by key.
+def skip_first(enriched: DataFrame, skip: int = 1) -> DataFrame:
+    """Drop exactly the first ``skip`` rows in export order, whatever they hold.
 
-    A one-row global minimum: every task reduces its part to one candidate.
+    Feed lines come first by line_no, then added rows by key. Added rows can
+    tie where a null id became 0, so the last place in order may hold more rows than are to
+    go; only rows at the dropped places are counted off.
     """
-    order = F.struct(
-        (~F.col("from_feed")).alias("added"), "line_no", *KEY
-    )
-    return enriched.agg(F.min(order).alias("_o")).select(*[F.col("_o")[k].alias(k) for k in KEY])
-
-
-def skip_first(enriched: DataFrame, skip: int = 1) -> DataFrame:
-    """Drop the first ``skip`` rows in export order, whatever they hold."""
     if skip <= 0:
         return enriched
-    if skip == 1:
-        first = first_in_export_order(enriched)
-    else:
-        ranked = enriched.select(
-            *KEY, (~F.col("from_feed")).alias("added"), "line_no"
-        ).orderBy("added", "line_no", *KEY).limit(skip)
-        first = ranked.select(*KEY)
-    # Padded rows are unique per key, so the key names the skipped row; the
-    # skipped set has at most ``skip`` rows and is safe to broadcast.
-    return join_null_safe(enriched, F.broadcast(first), KEY, "left_anti")
+    place = F.struct((~F.col("from_feed")).alias("added"), "line_no", *KEY)
+    first = enriched.select(place.alias("_place")).orderBy("_place").limit(skip)
+    gone = F.broadcast(first.groupBy("_place").agg(F.count(F.lit(1)).alias("_gone")))
+    marked = enriched.withColumn("_at", place).join(gone, F.col("_at").eqNullSafe(F.col("_place")), "left")
+    same = Window.partitionBy("_at").orderBy(F.lit(0))
+    tied = marked.where(F.col("_gone").isNotNull()).withColumn("_n", F.row_number().over(same))
+    rest = tied.where(F.col("_n") > F.col("_gone"))
+    return marked.where(F.col("_gone").isNull()).select(*enriched.columns).union(rest.select(*enriched.columns))
 
 
 def daily_export(enriched: DataFrame, layout: DataFrame, skip: int = 1) -> DataFrame:

@@ -313,11 +313,15 @@ def estimate_values(*frames: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_slots(ledger: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct slots per project and month (HyperLogLog++, mergeable map-side)."""
+def approx_distinct_slots(ledger: DataFrame, size_log2: int = 14) -> DataFrame:
+    """Approximate distinct slots per project and month.
+
+    The sketch counts small groups exactly and stays within about two percent
+    on large ones; sketches are merged map-side.
+    """
     rows = ledger.where(F.col("project_id").isNotNull() & F.col("slot_id").isNotNull())
     return rows.groupBy("project_id", month_start("dt").alias("month")).agg(
-        F.approx_count_distinct("slot_id", rsd=relative_sd).cast("double").alias("approx_slots")
+        F.hll_sketch_estimate(F.hll_sketch_agg("slot_id", F.lit(size_log2))).cast("double").alias("approx_slots")
     )
 
 

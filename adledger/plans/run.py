@@ -9,6 +9,7 @@ the snapshot the previous one wrote.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -36,8 +37,8 @@ from adledger.plans.ledger import (
 )
 from adledger.plans.report import active_projects, project_report
 from adledger.plans.schedule import land_schedules
-from adledger.schemas import LEDGER_COLUMNS
-from adledger.sources.files import fresh_folder, snapshot_complete, write_csv, write_snapshot
+from adledger.schemas import LEDGER_COLUMNS, TABLES
+from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, input_state, snapshot_complete, write_csv, write_snapshot
 from adledger.sources.tables import Inputs
 
 
@@ -61,12 +62,6 @@ def _remove(spark, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-# The export is written as one file, as people open it, while it has at most
-# this many rows; a larger one (say, a first run backfilling years of bookings)
-# is written in parallel parts instead of through a single task.
-EXPORT_SINGLE_FILE_ROWS = 5_000_000
-
-
 class RunRefused(RuntimeError):
     """The overlap or gap policy stops the run before anything is written."""
 
@@ -128,14 +123,6 @@ class DailyPlan:
     def export(self, skip: int = 1) -> DataFrame:
         return daily_export(self.enriched, self.inputs.export_layout, skip)
 
-    def export_fits_one_file(self, limit: int = EXPORT_SINGLE_FILE_ROWS) -> bool:
-        """Whether the export is small enough for one file.
-
-        The enriched rows are a written table, so counting them reads Parquet
-        footers, not data; the export has at most that many rows.
-        """
-        return self.enriched.count() <= limit
-
     @property
     def feed_dates(self):
         """First and last date of the day's feed, which bound every ledger date lookup."""
@@ -163,6 +150,11 @@ class DailyPlan:
     def new_ledger(self, policy: str = "replace") -> DataFrame:
         return restate_ledger(self.appended(policy), self.corrections, self.totals, self.threshold)
 
+    def active_ledger(self, policy: str = "replace") -> DataFrame:
+        """The new ledger's rows of active projects; the others go before they are restated."""
+        rows = self.appended(policy).join(self.active, "project_id", "left_semi").select(*LEDGER_COLUMNS)
+        return restate_ledger(rows, self.corrections, self.totals, self.threshold)
+
     @cached_property
     def active(self) -> DataFrame:
         return active_projects(self.inputs.project_register)
@@ -246,7 +238,7 @@ def read_ledger_snapshot(spark, path: str) -> DataFrame:
 
 def run_daily(inputs: Inputs, out_root: str, as_of, since=DEFAULT_SINCE, on_overlap: str = "fail",
               on_gap: str = "fail", threshold: int = DEFAULT_THRESHOLD, skip: int = 1,
-              encoding: str = "GBK", input_ledger_path: str | None = None) -> DataFrame:
+              encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Run the daily batch for one date and return its one-row summary.
 
     Order: continuity by policy; export CSV; new ledger snapshot (then a CSV
@@ -256,7 +248,7 @@ def run_daily(inputs: Inputs, out_root: str, as_of, since=DEFAULT_SINCE, on_over
     """
     plan = DailyPlan(inputs, as_of, since, threshold)
     paths = RunPaths(out_root.rstrip("/"), plan.as_of)
-    if input_ledger_path and input_ledger_path.rstrip("/") == paths.ledger:
+    if files_under(inputs.ledger, paths.ledger):
         raise ValueError("the new ledger must not be written over the input ledger")
     status, policy = check_policies(plan, on_overlap, on_gap)
     try:
@@ -270,18 +262,15 @@ def _write_outputs(plan: DailyPlan, paths: RunPaths, status: str, policy: str, s
     spark = plan.inputs.spark
     export_obs = Observation("export")
     write_csv(plan.export(skip).observe(export_obs, F.count(F.lit(1)).alias("rows")), paths.export,
-              encoding, single_file=plan.export_fits_one_file())
+              encoding)
 
     write_ledger_snapshot(plan.new_ledger(policy), paths.ledger)
     ledger = read_ledger_snapshot(spark, paths.ledger)
-    write_csv(ledger, paths.ledger_csv, encoding, single_file=False)
+    write_csv(ledger, paths.ledger_csv, encoding)
 
     report_obs = Observation("report")
     report = project_report(ledger, plan.active)
-    # The report holds every ledger row of the active projects: written in
-    # parallel parts, unlike the export, which only holds the day's rows.
-    write_csv(report.observe(report_obs, F.count(F.lit(1)).alias("rows")), paths.report, encoding,
-              single_file=False)
+    write_csv(report.observe(report_obs, F.count(F.lit(1)).alias("rows")), paths.report, encoding)
 
     summary = (
         plan.as_of,
@@ -295,6 +284,12 @@ def _write_outputs(plan: DailyPlan, paths: RunPaths, status: str, policy: str, s
     return spark.createDataFrame([summary], SUMMARY_SCHEMA)
 
 
+def _run_name(inputs: Inputs, *parameters) -> str:
+    """A name that changes with any input file, its size or time, and any parameter."""
+    state = [input_state(inputs.table(name)) for name in sorted(TABLES)]
+    return hashlib.sha256(repr((state, parameters)).encode()).hexdigest()[:16]
+
+
 def replay_daily_runs(inputs: Inputs, work_root: str, first, last, since=DEFAULT_SINCE,
                       threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Catch up run dates ``first``..``last``, each step on the previous step's ledger.
@@ -302,14 +297,17 @@ def replay_daily_runs(inputs: Inputs, work_root: str, first, last, since=DEFAULT
     Each step's ledger is written as its own snapshot; that write is also
     the lineage cut, so step n's plan reads files instead of re-deriving
     steps 1..n-1. A restart skips steps whose snapshot is complete and
-    resumes from the last one.
+    resumes from the last one. Snapshots lie in a folder named after the
+    input files and all parameters that shape them, so that other inputs or
+    another threshold never pick them up.
     """
     spark = inputs.spark
     day, last = as_date(first), as_date(last)
+    work_root = f"{work_root.rstrip('/')}/{_run_name(inputs, day, as_date(since), threshold)}"
     current = inputs
     path = None
     while day <= last:
-        path = f"{work_root.rstrip('/')}/step={day.isoformat()}"
+        path = f"{work_root}/step={day.isoformat()}"
         if not snapshot_complete(spark, path):
             plan = DailyPlan(current, day, since, threshold)
             try:

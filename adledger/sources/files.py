@@ -7,7 +7,13 @@ which a cluster points at storage every executor can reach.
 
 from __future__ import annotations
 
+import contextlib
+import os
+import re
+import tempfile
 import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +22,16 @@ from pyspark.sql import types as T
 # Encodings the JVM only offers for CSV once legacy charsets are allowed.
 _LEGACY_CHARSETS = {"GBK", "GB2312", "GB18030", "BIG5"}
 
+# Writes ordinary Chinese text byte for byte as GBK does, and every other character too.
+DEFAULT_ENCODING = "GB18030"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and default outputs.
 
-    Taken from the session; a session without one gets a folder under its
-    warehouse directory, the other location every executor writes to.
+    Taken from the session. A session on one machine that names none gets a
+    temporary folder; on a cluster that is an error, as each executor would
+    write to its own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -29,7 +39,10 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    fallback = tempfile.mkdtemp(prefix="adledger-")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
@@ -44,31 +57,43 @@ def _allow_charset(spark: SparkSession, encoding: str) -> None:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "GBK", single_file: bool = True) -> None:
+@contextlib.contextmanager
+def _charset_allowed(spark: SparkSession, encoding: str) -> Iterator[None]:
+    """Allow ``encoding`` while a write runs, and leave the session as it was."""
+    before = spark.conf.get("spark.sql.legacy.javaCharsets", None)
+    _allow_charset(spark, encoding)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.legacy.javaCharsets")
+        else:
+            spark.conf.set("spark.sql.legacy.javaCharsets", before)
+
+
+def write_csv(df: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> None:
     """Write ``df`` as CSV with a header, replacing what ``path`` held.
 
     Text keeps its surrounding spaces, quotes and commas, so a read with
     :func:`read_csv` gives back the same cells; an empty text and a null
-    share the empty cell, and read back as null. ``single_file`` writes one
-    part file, as a daily export that people open is expected to be; large
-    outputs pass ``single_file=False`` and keep the write parallel.
+    share the empty cell, and read back as null. The write is parallel: the
+    folder holds one part for each task, each with its header.
     """
-    _allow_charset(df.sparkSession, encoding)
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "GBK") -> DataFrame:
+    with _charset_allowed(df.sparkSession, encoding):
+        (
+            df.write.mode("overwrite")
+            .option("header", True)
+            .option("encoding", encoding)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", '""')
+            .option("dateFormat", "yyyy-MM-dd")
+            .csv(path)
+        )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Read a CSV written by :func:`write_csv` (or by hand, same layout) with a schema.
 
     Columns are bound by header name, not position: the file is read as text
@@ -121,6 +146,31 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def _plain(path: str) -> str:
+    """A path without the ways to write a local file system, for comparing."""
+    return unquote(re.sub(r"^file:/*", "/", path)).rstrip("/")
+
+
+def files_under(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` reads files at or below ``path``."""
+    root = os.path.abspath(path) if "://" not in path and not path.startswith("file:") else path
+    return any(f"{_plain(file)}/".startswith(f"{_plain(root)}/") for file in df.inputFiles())
+
+
+def input_state(df: DataFrame) -> list[tuple]:
+    """Path, size and time of each file that ``df`` reads; its plan if it reads none."""
+    files = sorted(df.inputFiles())
+    if not files:
+        return [(df.semanticHash(),)]
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        state.append((file, status.getLen(), status.getModificationTime()))
+    return state
+
+
 def snapshot_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished snapshot (Spark's success marker is there)."""
     jvm = spark.sparkContext._jvm

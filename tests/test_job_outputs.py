@@ -43,16 +43,19 @@ def test_export_and_ledger_files_named_with_the_run_date(spark, small_dir, scrat
     assert glob.glob(os.path.join(paths.ledger_csv, "part-*.csv"))
 
 
-def test_daily_run_never_writes_over_its_input_ledger(spark, small_dir):
+def test_daily_run_never_writes_over_its_input_ledger(spark, small_dir, scratch):
     import pytest
 
-    with pytest.raises(ValueError):
-        from adledger.plans.run import run_daily
-        from adledger.sources.tables import Inputs
+    from adledger.plans.run import run_daily
+    from adledger.sources.tables import Inputs, read_table
 
-        root = "/nowhere/runs"
-        run_daily(Inputs(spark, small_dir), root, "2024-06-28", on_overlap="replace",
-                  input_ledger_path=f"{root}/ledger/as_of=2024-06-28")
+    path = f"{scratch}/ledger/as_of=2024-06-28"
+    read_table(spark, small_dir, "ledger").write.parquet(path)
+    inputs = Inputs(spark, small_dir).replace(ledger=spark.read.parquet(path))
+    before = inputs.ledger.count()
+    with pytest.raises(ValueError):
+        run_daily(inputs, scratch, "2024-06-28", on_overlap="replace")
+    assert inputs.ledger.count() == before
 
 
 def test_daily_run_removes_only_its_own_intermediate_tables(spark, small_dir, scratch):
@@ -68,15 +71,10 @@ def test_daily_run_removes_only_its_own_intermediate_tables(spark, small_dir, sc
     assert os.path.exists(os.path.join(small_dir, "ledger.parquet"))
 
 
-def test_a_large_export_is_written_in_parts(spark, small_dir, scratch):
-    from adledger.plans.run import DailyPlan
+def test_csv_is_written_in_parallel_parts_with_headers(spark, scratch):
     from adledger.sources.files import write_csv
-    from adledger.sources.tables import Inputs
 
-    plan = DailyPlan(Inputs(spark, small_dir), "2024-06-28")
-    assert plan.export_fits_one_file()
-    assert not plan.export_fits_one_file(limit=1)
-    write_csv(plan.export().repartition(3), os.path.join(scratch, "parts.csv"), "UTF-8",
-              single_file=plan.export_fits_one_file(limit=1))
-    assert len(glob.glob(os.path.join(scratch, "parts.csv", "part-*.csv"))) == 3
-    plan.release()
+    write_csv(spark.range(30).repartition(3), os.path.join(scratch, "parts.csv"))
+    parts = glob.glob(os.path.join(scratch, "parts.csv", "part-*.csv"))
+    assert len(parts) == 3
+    assert all(open(p).readline() == "id\n" for p in parts)

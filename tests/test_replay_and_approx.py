@@ -19,11 +19,18 @@ def test_replay_restarts_from_the_last_snapshot(spark, scratch, small_dir):
     work = os.path.join(scratch, "resumed")
     # A first attempt stops after three run dates ...
     jobs.replay_daily_runs(spark, small_dir, last="2024-06-27", out=work)
-    assert snapshot_complete(spark, f"{work}/step=2024-06-27")
-    assert not os.path.exists(f"{work}/step=2024-06-28")
+    (run,) = os.listdir(work)
+    assert snapshot_complete(spark, f"{work}/{run}/step=2024-06-27")
+    assert not os.path.exists(f"{work}/{run}/step=2024-06-28")
     # ... and the restart carries on from its snapshot.
     resumed = jobs.replay_daily_runs(spark, small_dir, out=work)
+    assert os.listdir(work) == [run]
     assert normalise(resumed.collect()) == normalise(fresh.collect())
+    # Another threshold never picks up these snapshots.
+    other = jobs.replay_daily_runs(spark, small_dir, last="2024-06-25", threshold=1500, out=work)
+    assert len(os.listdir(work)) == 2
+    assert other.where("project_id >= 1500").agg(F.sum("planned_cost")).first()[0] != fresh.where(
+        "project_id >= 1500").agg(F.sum("planned_cost")).first()[0]
 
 
 def test_replay_equals_daily_runs_in_turn(spark, scratch, small_dir):
@@ -51,6 +58,18 @@ def test_approx_distinct_slots_within_five_percent(spark, small_dir, odd_dir):
             assert r.approx_slots is not None and abs(r.approx_slots - r.exact) <= 0.05 * r.exact
 
 
+def test_approx_distinct_slots_on_many_small_and_one_large_group(spark):
+    """Thousands of groups of 10 to 20 slots, and one of 100,000."""
+    from adledger.plans.insights import approx_distinct_slots
+
+    day = F.lit("2024-05-01").cast("date").alias("dt")
+    small = spark.range(45_000).select(day, (F.col("id") % 3000).alias("project_id"), (F.col("id") * 7919).alias("slot_id"))
+    large = spark.range(100_000).select(day, F.lit(-1).alias("project_id"), F.col("id").alias("slot_id"))
+    got = {r.project_id: r.approx_slots for r in approx_distinct_slots(small.union(large)).collect()}
+    assert abs(got.pop(-1) - 100_000) <= 5_000
+    assert len(got) == 3000 and all(abs(n - 15) <= 0.75 for n in got.values())
+
+
 def test_approx_quantiles_within_one_percent_of_rank(spark, small_dir, odd_dir):
     for root in (small_dir, odd_dir):
         approx = {r.report_label: r for r in jobs.approx_impression_quantiles(spark, root).collect()}
