@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.llm import exact_dedup, language, mixing, near_dedup, packing, quality, repeated_text
+from adledger.llm.components import connected_components
 
 # Extra columns have names that operators might use themselves.
 SCHEMA = "doc_id long, text string, id string, _key string, spans int"
@@ -157,3 +158,13 @@ def test_empty_tables_give_empty_results(spark):
     assert near_dedup.near_duplicates(none).count() == 0
     assert packing.pack_documents(none, packing.default_tokenizer()).count() == 0
     assert mixing.mix(none, {"source": F.col("id")}, {}).count() == 0
+
+
+def test_components_extend_known_ones(spark):
+    def links(pairs):
+        return spark.createDataFrame(pairs, "a long, b long")
+
+    first = connected_components(links([(1, 2), (2, 3), (3, 4), (4, 5), (8, 9), (20, 21)]))
+    assert dict(first.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 8: 8, 9: 8, 20: 20, 21: 20}
+    more = connected_components(links([(9, 5), (21, 30), (40, 41)]), first)
+    assert dict(more.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 8: 1, 9: 1, 20: 20, 21: 20, 30: 20, 40: 40, 41: 40}
