@@ -10,9 +10,11 @@ wrote. Run dates and thresholds are arguments; nothing reads the clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger.functions.expressions import as_date, refuse_unreadable_estimates
 from adledger.plans import backfill, enrich, export, feed, insights, ledger, report, run, schedule
+from adledger.sources import workbooks
 from adledger.sources.files import DEFAULT_ENCODING, fresh_folder, shared_root, write_csv, write_snapshot
 from adledger.sources.tables import Inputs, table_path
 from adledger.streaming import feed_stream
@@ -254,6 +256,18 @@ def register_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return report.register_anomalies(Inputs(spark, root).project_register)
 
 
+def project_register_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The project status sheets of all workbooks as one typed table, which is written and read back."""
+    books = spark.read.parquet(table_path(root, "register_workbooks")).select(
+        "workbook_no", F.col("file_name").alias("book"), F.col("workbook_no").cast("string").alias("file_name"), "content")
+    landed = workbooks.land_register(workbooks.workbook_cells(books, workbooks.REGISTER_SHEET))
+    named = landed.join(books.drop("content"), "file_name").select(
+        "workbook_no", F.col("book").alias("file_name"), *landed.columns[1:])
+    path = out or fresh_folder(spark, "project_register")
+    write_snapshot(named, path)
+    return spark.read.schema(named.schema).parquet(path)
+
+
 def _report_rows(spark: SparkSession, root: str, as_of, since, threshold) -> DataFrame:
     plan = _plan(spark, root, as_of, since, threshold)
     return report.project_report(plan.active_ledger("replace"), plan.active)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adledger.functions.expressions import parse_booking_date
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -59,8 +61,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated text runs of a shared or inline string."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Concatenated text runs of a shared or inline string, without its reading aids."""
+    runs = node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t")
+    return "".join(t.text or "" for t in runs)
 
 
 def _sheet_paths(book: zipfile.ZipFile) -> dict[str, str]:
@@ -87,8 +90,9 @@ def decode_cells(content: bytes, sheet_name: str) -> Iterator[tuple]:
             shared = [_text_of(si) for si in ET.fromstring(book.read("xl/sharedStrings.xml"))
                       .iter(f"{_MAIN}si")]
         sheet = ET.fromstring(book.read(paths[sheet_name]))
-    for row_pos, row in enumerate(sheet.iter(f"{_MAIN}row"), start=1):
-        row_no = int(row.get("r") or row_pos)
+    row_no = 0
+    for row in sheet.iter(f"{_MAIN}row"):
+        row_no = int(row.get("r") or row_no + 1)
         col_no = 0
         for cell in row.iter(f"{_MAIN}c"):
             ref = _REF.match(cell.get("r") or "")
@@ -99,14 +103,18 @@ def decode_cells(content: bytes, sheet_name: str) -> Iterator[tuple]:
             num = text = flag = None
             if kind == "inlineStr":
                 node = cell.find(f"{_MAIN}is")
-                text = _text_of(node) if node is not None else None
+                if node is None:
+                    continue
+                text = _text_of(node)
+            elif kind == "str" and value is not None:
+                text = raw or ""  # a formula may have stored an empty text
             elif raw is None:
                 continue
             elif kind == "s":
                 text = shared[int(raw)]
             elif kind == "b":
-                flag = raw.strip() == "1"
-            elif kind in ("str", "e", "d"):
+                flag = raw.strip() in ("1", "true")
+            elif kind in ("e", "d"):
                 text = raw
             else:
                 num = float(raw)
@@ -124,50 +132,58 @@ def read_workbook_cells(spark: SparkSession, path: str, sheet: str,
         spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
         .select(F.col("path").alias("file_name"), "content")
     )
+    return workbook_cells(files, sheet)
+
+
+def workbook_cells(workbooks: DataFrame, sheet: str) -> DataFrame:
+    """Every non-empty cell of ``sheet`` in a table of workbooks (``file_name``, ``content``).
 
+    Fails if a workbook lacks the sheet.
+    """
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for name, content in zip(batch["file_name"], batch["content"]):
-                for cell in decode_cells(bytes(content), sheet):
-                    rows.append((name, sheet) + cell)
-            yield pd.DataFrame(rows, columns=[f.name for f in CELLS.fields])
+                rows = [(name, sheet, *cell) for cell in decode_cells(bytes(content), sheet)]
+                yield pd.DataFrame(rows, columns=CELLS.names).astype({"num": "float64", "text": object, "flag": object})
 
-    return files.mapInPandas(decode, CELLS)
+    return workbooks.select("file_name", "content").mapInPandas(decode, CELLS)
 
 
-REGISTER_COLUMNS = {"project_id": "A", "project_name": "B", "hold": "G", "status": "H"}
+REGISTER_SHEET = "项目进度"
+REGISTER_COLUMNS = {
+    "project_id": "A", "project_name": "B", "team": "C", "start_date": "D", "end_date": "E", "hold": "G", "status": "H",
+}
 
 
 def land_register(cells: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
     """The project register from its sheet cells: one row per sheet row.
 
-    ``columns`` names the letter of each field. The id is a numeric cell (a
-    text id such as a header gives null); status and hold keep their typed
-    cell, an empty cell having no field set.
+    Rows count if any cell from column A to H is filled. ``columns`` names
+    the letter of each field. The id is a whole number and names are text;
+    cells of another type give null. Dates are day numbers, a time of day
+    being dropped, or text as bookings have it. Status and hold keep their
+    typed cell, an empty cell having no field set.
     """
     columns = dict(REGISTER_COLUMNS, **(columns or {}))
     cell = F.struct("num", "text", "flag")
     empty = F.struct(F.lit(None).cast("double").alias("num"), F.lit(None).cast("string").alias("text"),
                      F.lit(None).cast("boolean").alias("flag"))
+    rows = cells.where(F.col("col").isin(list("ABCDEFGH"))).groupBy("file_name", "row_no").agg(
+        *[F.max(F.when(F.col("col") == letter, cell)).alias(f"_{name}") for name, letter in columns.items()])
 
-    def at(letter, value):
-        return F.max(F.when(F.col("col") == letter, value))
+    def day(name):
+        counted = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(f"{name}.num").cast("int"))
+        return F.coalesce(counted, parse_booking_date(f"{name}.text"))
 
-    rows = cells.groupBy("file_name", "row_no").agg(
-        at(columns["project_id"], F.col("num")).alias("_id"),
-        at(columns["project_name"], F.coalesce(F.col("text"), F.col("num").cast("string"))).alias("project_name"),
-        at(columns["status"], cell).alias("_status"),
-        at(columns["hold"], cell).alias("_hold"),
-    )
-    whole = F.col("_id") == F.floor("_id")
+    number = F.col("_project_id.num")
     return rows.select(
+        "file_name",
         "row_no",
-        F.when(whole, F.col("_id").cast("bigint")).alias("project_id"),
-        "project_name",
-        F.lit(None).cast("string").alias("team"),
-        F.lit(None).cast("date").alias("start_date"),
-        F.lit(None).cast("date").alias("end_date"),
+        F.when(number == F.floor(number), number.cast("bigint")).alias("project_id"),
+        F.col("_project_name.text").alias("project_name"),
+        F.col("_team.text").alias("team"),
+        day("_start_date").alias("start_date"),
+        day("_end_date").alias("end_date"),
         F.coalesce("_status", empty).alias("status"),
         F.coalesce("_hold", empty).alias("hold"),
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import zipfile
+from datetime import date
 
+from adledger.jobs import project_register_landing
 from adledger.plans.report import active_projects
 from adledger.sources.workbooks import column_letters, land_register, read_workbook_cells
 
@@ -78,6 +80,38 @@ def test_register_from_a_workbook(spark, scratch):
     assert sorted(r.project_id for r in active_projects(register).collect()) == [1001, 1004, 1005]
 
 
+def test_register_cells_of_every_type(spark, scratch):
+    # Made up for the test: reading aids, empty results, errors, dates as numbers and text.
+    rows = "".join([
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>1001</t></is></c><c r="B3" t="s"><v>0</v></c><c r="C3"><v>7</v></c>'
+        '<c r="D3"><v>45285.75</v></c><c r="E3" t="inlineStr"><is><t> 2024/3/5 </t></is></c>'
+        '<c r="G3" t="str"><f>""</f><v></v></c><c r="H3"><f>TODAY()</f></c></row>',
+        '<row><c r="A4"><v>10.5</v></c><c r="H4" t="e"><v>#N/A</v></c></row>',
+        '<row r="6"><c r="A6" s="1"/></row>',
+        '<row r="7"><c r="I7"><v>1</v></c></row>',
+    ])
+    path = os.path.join(scratch, "typed.xlsx")
+    _write_book(path, {"项目进度": rows}, [])
+    with zipfile.ZipFile(path) as book:
+        parts = {name: book.read(name) for name in book.namelist()}
+    parts["xl/sharedStrings.xml"] = (
+        f'<sst xmlns="{MAIN}"><si><r><t xml:space="preserve"> a\n</t></r><r><t>b</t></r>'
+        '<rPh sb="0" eb="1"><t>aid</t></rPh></si></sst>').encode()
+    with zipfile.ZipFile(path, "w") as book:
+        for name, content in parts.items():
+            book.writestr(name, content)
+    books = os.path.join(scratch, "register_workbooks.parquet")
+    with open(path, "rb") as file:
+        content = bytearray(file.read())
+    spark.createDataFrame([(5, "same.xlsx", content), (6, "same.xlsx", content)],
+                          "workbook_no long, file_name string, content binary").write.parquet(books)
+    got = sorted(project_register_landing(spark, scratch).collect())
+    none = (None, None, None)
+    first = ("same.xlsx", 3, None, " a\nb", None, date(2023, 12, 25), date(2024, 3, 5), none, (None, "", None))
+    second = ("same.xlsx", 4, None, None, None, None, None, (None, "#N/A", None), none)
+    assert [tuple(r) for r in got] == [(5, *first), (5, *second), (6, *first), (6, *second)]
+
+
 def test_layout_from_a_workbook(spark, scratch):
     # Made up for the test: a header sheet and a rename sheet with a crossed pair.
     shared = ["dt", "slot_label", "delivered_impressions", "原名", "导出", "slot_name", "impressions",
