@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions.expressions import as_date, refuse_unreadable_estimates
-from adledger.plans import backfill, enrich, export, feed, insights, ledger, report, run, schedule
+from adledger.plans import backfill, enrich, export, feed, forecast, insights, ledger, promotion, report, run, schedule
 from adledger.sources import workbooks
-from adledger.sources.files import DEFAULT_ENCODING, fresh_folder, shared_root, write_csv, write_snapshot
+from adledger.sources.csv_tables import read_csv_table
+from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, shared_root, write_csv, write_snapshot
 from adledger.sources.tables import Inputs, table_path
 from adledger.streaming import feed_stream
 from adledger.streaming.feed_stream import StreamPaths
@@ -304,6 +305,38 @@ def daily_run(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, on_overl
                          on_overlap, on_gap, threshold, encoding=encoding)
 
 
+def daily_run_from_files(tables: Inputs, csv_paths: dict[str, str], as_of=AS_OF, since=SINCE,
+                         on_overlap: str = "replace", on_gap: str = "fail", threshold=THRESHOLD,
+                         out: str | None = None, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """Run the daily batch with some inputs read from CSV files; returns the ledger it wrote.
+
+    ``csv_paths`` names the file or folder of each such table; ``tables`` holds the others.
+    """
+    spark = tables.spark
+    out = out or fresh_folder(spark, "daily_run")
+    paths = run.RunPaths(out.rstrip("/"), as_date(as_of))
+    if "ledger" in csv_paths and files_under(spark.read.text(csv_paths["ledger"]), paths.ledger_csv):
+        raise ValueError("the new ledger must not be written over the input ledger")
+    inputs = tables.replace(**{name: read_csv_table(spark, path, name, encoding) for name, path in csv_paths.items()})
+    run.run_daily(inputs, out, as_of, since, on_overlap, on_gap, threshold, encoding=encoding)
+    return run.read_ledger_snapshot(spark, paths.ledger)
+
+
+def ledger_promotion(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=THRESHOLD,
+                     out: str | None = None) -> DataFrame:
+    """Make the day's new ledger the current one; returns what changes, per date."""
+    plan = _plan(spark, root, as_of, since, threshold)
+    folder = out or fresh_folder(spark, "ledger_versions")
+    promoted = promotion.promote(lambda: plan.new_ledger("replace"), folder, plan.as_of, spark)
+    return promotion.ledger_changes(plan.ledger, promoted)
+
+
+def booked_delivery_forecast(spark: SparkSession, root: str, cutoff="2024-06-19") -> DataFrame:
+    """Impressions to expect on every slot-day booked after ``cutoff``."""
+    booked = schedule.schedule_by_key(_landed_schedule(spark, root))
+    return forecast.booked_delivery_forecast(booked, Inputs(spark, root).ledger, cutoff)
+
+
 def replay_daily_runs(spark: SparkSession, root: str, first="2024-06-25", last="2024-06-30",
                       since=SINCE, threshold=THRESHOLD, out: str | None = None) -> DataFrame:
     """Catch up several run dates in turn, each on the previous step's snapshot."""

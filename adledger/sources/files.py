@@ -12,10 +12,10 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,8 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/adledger/{job}/{uuid.uuid4().hex}"
 
 
-def _allow_charset(spark: SparkSession, encoding: str) -> None:
+def allow_charset(spark: SparkSession, encoding: str) -> None:
+    """Let CSV reads of this session use ``encoding``; they are lazy, so it stays allowed."""
     if encoding.upper() in _LEGACY_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
@@ -61,7 +62,7 @@ def _allow_charset(spark: SparkSession, encoding: str) -> None:
 def _charset_allowed(spark: SparkSession, encoding: str) -> Iterator[None]:
     """Allow ``encoding`` while a write runs, and leave the session as it was."""
     before = spark.conf.get("spark.sql.legacy.javaCharsets", None)
-    _allow_charset(spark, encoding)
+    allow_charset(spark, encoding)
     try:
         yield
     finally:
@@ -71,17 +72,19 @@ def _charset_allowed(spark: SparkSession, encoding: str) -> Iterator[None]:
             spark.conf.set("spark.sql.legacy.javaCharsets", before)
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = DEFAULT_ENCODING) -> None:
+def write_csv(df: DataFrame, path: str, encoding: str = DEFAULT_ENCODING, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as CSV with a header, replacing what ``path`` held.
 
     Text keeps its surrounding spaces, quotes and commas, so a read with
     :func:`read_csv` gives back the same cells; an empty text and a null
     share the empty cell, and read back as null. The write is parallel: the
-    folder holds one part for each task, each with its header.
+    folder holds one part for each task, each with its header, in subfolders
+    by the values of ``partition_by``.
     """
     with _charset_allowed(df.sparkSession, encoding):
         (
             df.write.mode("overwrite")
+            .partitionBy(*partition_by)
             .option("header", True)
             .option("encoding", encoding)
             .option("escape", '"')
@@ -99,7 +102,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     Columns are bound by header name, not position: the file is read as text
     and each declared column is selected and cast by name.
     """
-    _allow_charset(spark, encoding)
+    allow_charset(spark, encoding)
     raw = (
         spark.read.option("header", True)
         .option("encoding", encoding)
@@ -115,18 +118,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _typed(text, dtype: T.DataType):
-    """Cast CSV text to ``dtype``; text that does not fit fails the read.
+def whole_number(text: Column, dtype: T.DataType) -> Column:
+    """Text as a whole number, which may carry a zero fraction, as spreadsheets write ids ('1001.0').
 
-    Whole numbers may carry a zero fraction, as spreadsheets write ids
-    ('1001.0'): they go through a decimal first, and a real fraction fails.
+    The text goes through a decimal first; a real fraction fails the read.
     """
+    exact = text.cast("decimal(38,6)")
+    whole = exact.cast(dtype)
+    return F.when(text.isNull(), F.lit(None).cast(dtype)).when(
+        exact == whole, whole
+    ).otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), text)).cast(dtype))
+
+
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """Cast CSV text to ``dtype``; text that does not fit fails the read."""
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        exact = text.cast("decimal(38,6)")
-        whole = exact.cast(dtype)
-        return F.when(text.isNull(), F.lit(None).cast(dtype)).when(
-            exact == whole, whole
-        ).otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), text)).cast(dtype))
+        return whole_number(text, dtype)
     return text.cast(dtype)
 
 
