@@ -76,6 +76,13 @@ def test_near_duplicates_join_edited_copies_and_nothing_else(spark):
     assert rows == {0: 0, 1: 0, 2: 0, 3: 3, 4: 0, 5: 5, 6: 6, 7: 6, 8: 8, 9: 8, 10: 10, 11: 10}
 
 
+def test_near_duplicates_miss_no_pair_of_short_texts(spark):
+    texts = [text for i in range(3000) for text in (sentence(i, 13), sentence(i, 13).rsplit(" ", 1)[0] + " changed")]
+    assert near_dedup.similarity(texts[0], texts[1]) == pytest.approx(0.8)
+    rows = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert rows == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_similarity_is_order_sensitive_and_matches_a_full_alignment():
     words = sentence(3, 200).split()
     assert near_dedup.similarity(" ".join(words), " ".join(words[100:] + words[:100])) == 0
