@@ -25,8 +25,10 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
-# Elements whose content is no text.
-_SILENT = frozenset("script style noscript template iframe object svg canvas select textarea button head".split())
+# Elements that run to their end tag whatever they hold, or to the end of the page.
+_RAW = frozenset("script style iframe textarea".split())
+# Other elements whose content is no text of the page. Without an end tag of their own they hold nothing.
+_SILENT = frozenset("title noscript template object svg canvas select button".split())
 # Elements that a line of text runs through.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -42,6 +44,19 @@ _DIGITS = re.compile(r"\d+")
 _BLOCK_END = re.compile(r"\s+")
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where each ``tag`` element that has an end tag of its own ends, by the end of its start tag."""
+    ends: dict[int, int] = {}
+    starts: list[int] = []
+    for found in re.finditer(rf"<(/?){tag}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", page, re.IGNORECASE):
+        if not found[1]:
+            if not found[0].endswith("/>") or tag != "svg":
+                starts.append(found.end())
+        elif starts:
+            ends[starts.pop()] = found.end()
+    return ends
+
+
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with the path of containers around it.
 
@@ -52,6 +67,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     blocks: list[tuple[str, str]] = []
     stack: list[tuple[str, str]] = []
     words: list[str] = []
+    ends: dict[str, dict[int, int]] = {}
 
     def close_block() -> None:
         text = _BLOCK_END.sub(" ", html.unescape("".join(words))).strip()
@@ -70,11 +86,16 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         tag = (found[2] or "").lower()
         if not tag:
             continue
-        if tag in _SILENT:
+        if tag in _RAW:
             if not found[1]:
-                end = re.compile(rf"</{re.escape(tag)}\s*>" if tag != "head" else r"</head\s*>|(?=<body\b)", re.IGNORECASE).search(page, at)
+                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
             continue
+        if tag in _SILENT:
+            if tag not in ends:
+                ends[tag] = _ends(page, tag)
+            at = ends[tag].get(at, at)
+            continue
         if tag in _INLINE:
             if tag == "br":
                 words.append(" ")

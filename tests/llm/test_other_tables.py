@@ -43,6 +43,17 @@ def test_main_text_leaves_furniture_out(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_unclosed_elements_take_no_text_with_them():
+    def texts(page):
+        return [block[1] for block in main_text.page_blocks(page)]
+
+    assert texts("<html><head><title>no</title><meta charset=x><p>one<p>two") == ["one", "two"]
+    assert texts("<p>one<svg width=1 /><p>two<svg><title>no</title></svg>") == ["one", "two"]
+    for tag in ("button", "select", "object"):
+        assert texts(f"<p>one<{tag}><p>two<p>three<{tag}>no</{tag}>") == ["one", "two", "three"]
+    assert texts("<p>one<script>no<p>no") == ["one"]
+
+
 def test_top_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = np.vstack([draw.normal(size=(300, 8)), np.tile(draw.normal(size=8), (80, 1)), np.zeros((3, 8))])
