@@ -1,11 +1,4 @@
-"""Main text of web pages, by deducing the template that pages of a host share.
-
-Containers that occur equally often on the same pages form a class: they come
-from the same template. Classes that most pages of a host have, nested in each
-other, are the host's template; what is left between them are slots. The
-main text is what flows through the deepest slot that still holds most of
-the host's text, once containers that are named as furniture are set aside.
-"""
+"""Main text of web pages: all of the article, without the furniture around it."""
 
 from __future__ import annotations
 
@@ -17,9 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from adledger.llm.frames import settled, small_side, text_of
+from adledger.llm.frames import text_of
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
@@ -40,6 +32,7 @@ _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:$|[\s_-]|\d)", re.IGNORECASE)
+_ARTICLE = re.compile(r"/(?:article|main)[./]")
 _DIGITS = re.compile(r"\d+")
 _BLOCK_END = re.compile(r"\s+")
 
@@ -123,45 +116,20 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-def deduce_templates(pages: DataFrame, most_share: float = 0.5, main_share: float = 0.6) -> DataFrame:
-    """For each ``host`` the container path ``main`` that its articles flow through.
+def article_blocks(blocks: list[tuple[str, str]], main_share: float = 0.6) -> list[tuple[str, str]]:
+    """``blocks`` without furniture, and without what is outside ``article`` and ``main`` if these hold most of the text."""
+    own = [block for block in blocks if "!" not in block[0]]
+    inside = [block for block in own if _ARTICLE.search(block[0])]
+    return inside if sum(len(b[1]) for b in inside) >= main_share * sum(len(b[1]) for b in own) else own
 
-    ``pages`` has ``page_id``, ``host`` and ``blocks``. The occurrence vector of a
-    container is summed up in one number, however many pages a host has.
-    """
-    blocks = pages.select("host", "page_id", F.explode("blocks").alias("block")).filter(~F.col("block.path").contains("!"))
-    # A block counts for all containers around it, and a container once for its page.
-    parts = F.split(F.expr("substring(block.path, 2, length(block.path) - 2)"), "/")
-    around = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
-    on_page = blocks.select("host", "page_id", F.length("block.text").alias("chars"), F.explode(around).alias("path"))
-    on_page = on_page.groupBy("host", "page_id", "path").agg(F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("times"))
-    tokens = on_page.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page_id")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"))
-    host = Window.partitionBy("host")
-    classes = (
-        tokens.withColumn("most", F.max("pages").over(host))
-        .filter(F.col("pages") >= most_share * F.col("most"))
-        # Of nested containers, the deepest with most of the text; its class tells which pages it serves.
-        .withColumn("depth", F.size(F.split("path", "/")))
-        .withColumn("all", F.max("chars").over(host))
-        .filter(F.col("chars") >= main_share * F.col("all"))
-    )
-    same = classes.groupBy("host", "vector").agg(
-        F.max(F.struct("depth", "path")).alias("deepest"), F.max("pages").alias("pages"))
-    best = F.max(F.struct("deepest.depth", "pages", "deepest.path")).alias("best")
-    return same.groupBy("host").agg(best).select("host", F.concat(F.lit("/"), F.col("best.path"), F.lit("/")).alias("main"))
-
-
-def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id",
-                      most_hosts: int = 200_000) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id") -> DataFrame:
     """The ``text`` of every page: its article, blocks joined by line breaks.
 
     Returns the id and address columns and ``text``. Furniture is left out:
     menus, headers, footers, sidebars, notices, adverts, forms, comments by
-    readers. A page that its host's template doesn't fit keeps all blocks
-    that are not furniture. Null, empty and text-free pages give an empty
-    text; pages without a host share one template; rows that repeat an id are
-    all kept. Other columns are ignored; an empty table gives an empty result.
+    readers. Null, empty and text-free pages give an empty text; rows that
+    repeat an id are all kept. Other columns are ignored; an empty table gives an empty result.
     """
     block = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType())]))
     kinds = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -169,18 +137,10 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(blocks=[page_blocks(page) for page in batch["html"]]).drop(columns="html")
+            yield batch.assign(blocks=[article_blocks(page_blocks(page)) for page in batch["html"]]).drop(columns="html")
 
     url = F.col(url_column).cast("string")
     source = pages.select(F.col(id_column).cast("long").alias("page_id"), url.alias("url"), host_of(url).alias("host"), text_of(html_column).alias("html"))
-    parsed = settled(source.mapInPandas(parse, kinds), "main_text_blocks")
-    templates = settled(deduce_templates(parsed), "main_text_templates")
-    own = F.filter("blocks", lambda b: ~b["path"].contains("!"))
-    inside = F.filter("own", lambda b: b["path"].startswith(F.col("main")))
-    return (
-        parsed.join(small_side(templates, most_hosts), "host", "left")
-        .withColumn("own", own)
-        .withColumn("inside", F.coalesce(inside, F.array().cast(block)))
-        .select(F.col("page_id").alias(id_column), F.col("url").alias(url_column), F.array_join(
-            F.transform(F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("own")), lambda b: b["text"]), "\n").alias("text"))
-    )
+    return source.mapInPandas(parse, kinds).select(
+        F.col("page_id").alias(id_column), F.col("url").alias(url_column),
+        F.array_join(F.transform("blocks", lambda b: b["text"]), "\n").alias("text"))

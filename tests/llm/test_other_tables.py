@@ -43,6 +43,17 @@ def test_main_text_leaves_furniture_out(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def main_texts(spark, pages):
+    df = spark.createDataFrame([(n, f"http://h.example/{n}", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in main_text.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_text_beside_the_body_of_an_article_is_kept(spark):
+    pages = [f"<body><article><h1>Title {n}</h1><p>Lead {n}</p><div class=body><p>{f'Body {n} ' * 20}</div></article>" for n in range(5)]
+    assert main_texts(spark, pages) == [f"Title {n}\nLead {n}\n{(f'Body {n} ' * 20).strip()}" for n in range(5)]
+
+
+
 def test_unclosed_elements_take_no_text_with_them():
     def texts(page):
         return [block[1] for block in main_text.page_blocks(page)]
