@@ -1,7 +1,12 @@
-"""Main text of web pages: all of the article, without the furniture around it."""
+"""Main text of web pages: all of the article, without the furniture around it.
+
+What pages of a host repeat in the same place beside different texts is its
+template; the rest fills the template's slots and is kept.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -11,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.llm.frames import text_of
+from adledger.llm.frames import settled, small_side, text_of
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
@@ -123,24 +128,49 @@ def article_blocks(blocks: list[tuple[str, str]], main_share: float = 0.6) -> li
     return inside if sum(len(b[1]) for b in inside) >= main_share * sum(len(b[1]) for b in own) else own
 
 
-def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id") -> DataFrame:
+def longest_block(blocks: list[tuple]) -> int:
+    """A hash of the longest text, which tells articles apart but not copies of one."""
+    longest = max((block[1] for block in blocks), key=len, default="")
+    return int.from_bytes(hashlib.blake2b(longest.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def deduce_templates(pages: DataFrame, least_articles: int = 3, most_share: float = 0.5) -> DataFrame:
+    """For each ``host`` the ``constant`` blocks of its template, as hashes of path and text.
+
+    A block is constant if it stands beside at least ``least_articles`` different
+    longest blocks, and beside ``most_share`` of all that the host has. Copies of
+    an article thus don't make its text a template.
+    """
+    articles = pages.groupBy("host").agg(F.count_distinct("longest").alias("all")).filter(F.col("all") >= least_articles)
+    blocks = pages.select("host", "longest", F.explode("blocks").alias("block"))
+    beside = blocks.groupBy("host", F.xxhash64("block.path", "block.text").alias("key")).agg(F.count_distinct("longest").alias("n"))
+    constant = beside.filter(F.col("n") >= least_articles).join(articles, "host").filter(F.col("n") >= most_share * F.col("all"))
+    return constant.groupBy("host").agg(F.collect_list("key").alias("constant"))
+
+
+def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id",
+                      most_hosts: int = 200_000) -> DataFrame:
     """The ``text`` of every page: its article, blocks joined by line breaks.
 
     Returns the id and address columns and ``text``. Furniture is left out:
     menus, headers, footers, sidebars, notices, adverts, forms, comments by
-    readers. Null, empty and text-free pages give an empty text; rows that
+    readers, and what the host's pages have in common. Null, empty and text-free pages give an empty text; rows that
     repeat an id are all kept. Other columns are ignored; an empty table gives an empty result.
     """
     block = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType())]))
     kinds = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
-                          T.StructField("host", T.StringType()), T.StructField("blocks", block)])
+                          T.StructField("host", T.StringType()), T.StructField("longest", T.LongType()), T.StructField("blocks", block)])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(blocks=[article_blocks(page_blocks(page)) for page in batch["html"]]).drop(columns="html")
+            blocks = [article_blocks(page_blocks(page)) for page in batch["html"]]
+            yield batch.assign(longest=[longest_block(b) for b in blocks], blocks=blocks).drop(columns="html")
 
     url = F.col(url_column).cast("string")
     source = pages.select(F.col(id_column).cast("long").alias("page_id"), url.alias("url"), host_of(url).alias("host"), text_of(html_column).alias("html"))
-    return source.mapInPandas(parse, kinds).select(
+    parsed = settled(source.mapInPandas(parse, kinds), "main_text_blocks")
+    templates = small_side(settled(deduce_templates(parsed), "main_text_templates"), most_hosts)
+    slots = F.filter("blocks", lambda b: ~F.array_contains("constant", F.xxhash64(b["path"], b["text"])))
+    return parsed.join(templates, "host", "left").select(
         F.col("page_id").alias(id_column), F.col("url").alias(url_column),
-        F.array_join(F.transform("blocks", lambda b: b["text"]), "\n").alias("text"))
+        F.array_join(F.transform(F.when(F.col("constant").isNull(), F.col("blocks")).otherwise(slots), lambda b: b["text"]), "\n").alias("text"))

@@ -54,6 +54,13 @@ def test_text_beside_the_body_of_an_article_is_kept(spark):
 
 
 
+def test_text_that_all_pages_of_a_host_repeat_is_left_out(spark):
+    pages = [f"<article><p>{f'Text {n} ' * 9}</p><div class=x><p>Read our book</p></div><p>End {n}</article>" for n in range(5)]
+    assert main_texts(spark, pages) == [f"{(f'Text {n} ' * 9).strip()}\nEnd {n}" for n in range(5)]
+    assert main_texts(spark, pages[:1] * 5) == [f"{('Text 0 ' * 9).strip()}\nRead our book\nEnd 0"] * 5
+
+
+
 def test_unclosed_elements_take_no_text_with_them():
     def texts(page):
         return [block[1] for block in main_text.page_blocks(page)]
