@@ -31,12 +31,16 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that hold blocks; paragraphs and headings are blocks themselves.
 _CONTAINERS = frozenset("html body main article section div header footer nav aside form dialog menu fieldset figure details table ul ol dl".split())
-# Elements and names that are furniture wherever they are.
+# Elements that are furniture wherever they are, and names that are outside of articles.
 _FURNITURE_TAGS = frozenset("nav footer aside form dialog menu fieldset".split())
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:$|[\s_-]|\d)", re.IGNORECASE)
+# Words that say where furniture is or what it is made of. Any other word, as in "related-work", makes it a topic.
+_PLACES = re.compile(
+    r"(?:area|article|bar|block|bottom|box|buttons?|container|content|entry|form|global|header|icons?|inner|items?|left|links?|list|main|outer|"
+    r"page|panel|posts?|primary|right|secondary|section|signup|site|top|wrap|wrapper|wp|\d+)?", re.IGNORECASE)
 _ARTICLE = re.compile(r"/(?:article|main)[./]")
 _DIGITS = re.compile(r"\d+")
 _BLOCK_END = re.compile(r"\s+")
@@ -55,15 +59,23 @@ def _ends(page: str, tag: str) -> dict[int, int]:
     return ends
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
+def _only_furniture(names: str) -> bool:
+    """Whether one of ``names`` is made of words for furniture and its place alone."""
+    return any(_FURNITURE.search(name) and all(_FURNITURE.fullmatch(part) or _PLACES.fullmatch(part) for part in re.split("[_-]", name))
+               for name in names.split())
+
+
+def page_blocks(page: str) -> list[tuple[str, str, bool, str | None]]:
     """The text blocks of a page in order, each with the path of containers around it.
 
-    A path lists containers from the outside, like ``/page/body/div.post/``;
-    furniture has a ``!`` before its name. References are decoded and white
+    A path lists containers from the outside, like ``/page/body/div.post/``.
+    After path and text come whether the block is furniture, and the path of a
+    container in an article that is furniture by its name only. References are decoded and white
     space is made single blanks. Unclosed and stray tags do no harm.
     """
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str]] = []
+    blocks: list[tuple[str, str, bool, str | None]] = []
+    stack: list[tuple[str, str, bool, bool]] = []
+    marked = re.search(r"<(?:article|main)[\s>]", page, re.IGNORECASE) is not None
     words: list[str] = []
     ends: dict[str, dict[int, int]] = {}
 
@@ -71,7 +83,9 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         text = _BLOCK_END.sub(" ", html.unescape("".join(words))).strip()
         words.clear()
         if text:
-            blocks.append(("/page/" + "".join(name + "/" for _, name in stack), text))
+            named = next((i + 1 for i, container in enumerate(stack) if container[3]), 0)
+            path, around = ("/page/" + "".join(container[1] + "/" for container in part) for part in (stack, stack[:named]))
+            blocks.append((path, text, any(container[2] for container in stack), around if named else None))
 
     at = 0
     while True:
@@ -107,11 +121,12 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 del stack[open_at:]
         elif tag not in _EMPTY:
             names = " ".join("".join(n) for n in _NAMES.findall(found[3]))
-            within = any(t in ("article", "main") for t, _ in stack)
-            furniture = tag in _FURNITURE_TAGS or (tag == "header" and not within) or bool(_FURNITURE.search(names))
-            furniture = furniture and tag not in ("html", "body", "main", "article")
+            within = any(t in ("article", "main") for t, *_ in stack)
+            furniture = tag in _FURNITURE_TAGS or (tag == "header" and not within)
+            named = tag not in ("html", "body", "main", "article") and (
+                bool(_FURNITURE.search(names)) if marked and not within else _only_furniture(names))
             name = _DIGITS.sub("#", ".".join([tag, *names.split()])).replace("/", "|")
-            stack.append((tag, "!" * furniture + name))
+            stack.append((tag, name, furniture or (named and not within), named and within))
     close_block()
     return blocks
 
@@ -121,9 +136,9 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-def article_blocks(blocks: list[tuple[str, str]], main_share: float = 0.6) -> list[tuple[str, str]]:
+def article_blocks(blocks: list[tuple], main_share: float = 0.6) -> list[tuple]:
     """``blocks`` without furniture, and without what is outside ``article`` and ``main`` if these hold most of the text."""
-    own = [block for block in blocks if "!" not in block[0]]
+    own = [block for block in blocks if not block[2]]
     inside = [block for block in own if _ARTICLE.search(block[0])]
     return inside if sum(len(b[1]) for b in inside) >= main_share * sum(len(b[1]) for b in own) else own
 
@@ -135,7 +150,9 @@ def longest_block(blocks: list[tuple]) -> int:
 
 
 def deduce_templates(pages: DataFrame, least_articles: int = 3, most_share: float = 0.5) -> DataFrame:
-    """For each ``host`` the ``constant`` blocks of its template, as hashes of path and text.
+    """For each ``host`` the ``constant`` parts of its template, as hashes.
+
+    These are blocks, by path and text, and containers named as furniture that more than one page has.
 
     A block is constant if it stands beside at least ``least_articles`` different
     longest blocks, and beside ``most_share`` of all that the host has. Copies of
@@ -145,7 +162,9 @@ def deduce_templates(pages: DataFrame, least_articles: int = 3, most_share: floa
     blocks = pages.select("host", "longest", F.explode("blocks").alias("block"))
     beside = blocks.groupBy("host", F.xxhash64("block.path", "block.text").alias("key")).agg(F.count_distinct("longest").alias("n"))
     constant = beside.filter(F.col("n") >= least_articles).join(articles, "host").filter(F.col("n") >= most_share * F.col("all"))
-    return constant.groupBy("host").agg(F.collect_list("key").alias("constant"))
+    named = pages.select("host", "page_id", F.explode("blocks.named").alias("named")).filter("named is not null")
+    named = named.groupBy("host", F.xxhash64("named").alias("key")).agg(F.count_distinct("page_id").alias("n")).filter("n > 1")
+    return constant.select("host", "key").union(named.select("host", "key")).groupBy("host").agg(F.collect_list("key").alias("constant"))
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id",
@@ -157,7 +176,8 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     readers, and what the host's pages have in common. Null, empty and text-free pages give an empty text; rows that
     repeat an id are all kept. Other columns are ignored; an empty table gives an empty result.
     """
-    block = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType())]))
+    block = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType()),
+                                      T.StructField("furniture", T.BooleanType()), T.StructField("named", T.StringType())]))
     kinds = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
                           T.StructField("host", T.StringType()), T.StructField("longest", T.LongType()), T.StructField("blocks", block)])
 
@@ -170,7 +190,9 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     source = pages.select(F.col(id_column).cast("long").alias("page_id"), url.alias("url"), host_of(url).alias("host"), text_of(html_column).alias("html"))
     parsed = settled(source.mapInPandas(parse, kinds), "main_text_blocks")
     templates = small_side(settled(deduce_templates(parsed), "main_text_templates"), most_hosts)
-    slots = F.filter("blocks", lambda b: ~F.array_contains("constant", F.xxhash64(b["path"], b["text"])))
+    slots = F.filter("blocks", lambda b: ~(
+        F.array_contains("constant", F.xxhash64(b["path"], b["text"]))
+        | (b["named"].isNotNull() & F.array_contains("constant", F.xxhash64(b["named"])))))
     return parsed.join(templates, "host", "left").select(
         F.col("page_id").alias(id_column), F.col("url").alias(url_column),
         F.array_join(F.transform(F.when(F.col("constant").isNull(), F.col("blocks")).otherwise(slots), lambda b: b["text"]), "\n").alias("text"))

@@ -61,6 +61,15 @@ def test_text_that_all_pages_of_a_host_repeat_is_left_out(spark):
 
 
 
+def test_names_alone_take_no_text_out_of_an_article(spark):
+    parts = ["section id=related-work", "div id=search-methods", "section id=share-prices", "div class='!mt-4'"]
+    body = "".join(f"<{part}><p>Part {i} of {{n}}</p></{part.split()[0]}>" for i, part in enumerate(parts))
+    pages = [f"<body class='!a'><article class='!b'>{body}<div class=comment-list>By {{n}}</div></article>".replace("{n}", str(n)) for n in range(4)]
+    assert main_texts(spark, pages) == ["\n".join(f"Part {i} of {n}" for i in range(4)) for n in range(4)]
+    assert main_texts(spark, ["<article><p>One<div class=share>Two</div></article>"]) == ["One\nTwo"]
+
+
+
 def test_unclosed_elements_take_no_text_with_them():
     def texts(page):
         return [block[1] for block in main_text.page_blocks(page)]
