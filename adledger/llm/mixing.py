@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from adledger.llm.frames import settled, small_side, text_of
 
 NONE = "(none)"
+OTHERS = "(others)"
 
 
 def word_count(text: Column) -> Column:
@@ -58,7 +59,7 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str,
         path = list(levels[: depth + 1])
         own = weights.get(level, {})
         known = F.create_map(*[F.lit(x) for pair in own.items() for x in pair]) if own else None
-        weight = F.coalesce(F.try_element_at(known, F.col(level)), F.lit(1.0)) if own else F.lit(1.0)
+        weight = F.coalesce(F.try_element_at(known, F.col(level)), F.lit(float(own.get(OTHERS, 1.0)))) if own else F.lit(1.0)
         nodes = supply.groupBy(*path).agg((F.sum("tokens") * F.lit(float(max_epochs))).alias("capacity"))
         nodes = nodes.withColumn("weight", weight.cast("double")).withColumn("node", F.col(level))
         nodes = nodes.filter("weight > 0 and capacity > 0")
@@ -78,8 +79,9 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     """The documents of a mix, each as often as its leaf's budget asks for, with its ``epoch``.
 
     ``levels`` names the tree's levels from the top and says how a document's
-    node is found; ``weights`` has the weight of nodes by level and name, 1
-    where it has none, and 0 to leave a node out. ``total_tokens`` is what all
+    node is found; ``weights`` has the weight of nodes by level and name, and 0
+    to leave a node out. Nodes without a weight get that of ``OTHERS`` in their level, or 1;
+    null values go by the name ``NONE``. ``total_tokens`` is what all
     documents hold unless given. A leaf is used at most ``max_epochs`` times.
     ``tokens`` counts a document's tokens, by default its words.
 

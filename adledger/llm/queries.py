@@ -16,9 +16,10 @@ from adledger.sources.tables import table_path
 QUALITY_THRESHOLD = 0.3
 
 # The mix: broad web sources against a smaller curated set, languages by weight.
+# Documents in other languages or without one have a small share.
 MIX_WEIGHTS = {
     "domain": {"web": 0.6, "curated": 0.4},
-    "language": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "language": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, mixing.NONE: 0.01, mixing.OTHERS: 0.01},
 }
 CURATED_SOURCES = ["src1", "src2", "src3", "src4", "src5"]
 

@@ -12,7 +12,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.llm import exact_dedup, language, mixing, near_dedup, packing, quality, repeated_text
+from adledger.llm import exact_dedup, language, mixing, near_dedup, packing, quality, queries, repeated_text
 from adledger.llm.components import connected_components
 
 # Extra columns have names that operators might use themselves.
@@ -141,6 +141,14 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     assert sorted(r["count"] for r in again.groupBy("doc_id").count().collect()) == [2] * 500 + [3] * 500
 
 
+def test_documents_without_a_listed_language_take_no_budget_from_the_others(spark):
+    langs = ["en"] * 550 + ["de"] * 150 + ["fr"] * 150 + ["es"] * 150 + [None] * 16 + ["xx"] * 16
+    docs = spark.createDataFrame([(i, lang, "web", "word") for i, lang in enumerate(langs)], "doc_id long, lang string, source string, text string")
+    mixed = mixing.mix(docs, queries.mix_columns(), queries.MIX_WEIGHTS)
+    got = {r.lang: r["count"] for r in mixed.groupBy("lang").count().collect()}
+    assert got[None] <= 16 and got["xx"] <= 16 and got["en"] >= 540
+
+
 def test_quality_and_language_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
