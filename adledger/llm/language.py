@@ -68,17 +68,16 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, per_language: int = 400, landmarks_per_language: int = 40, ridge: float = 1e-2,
-                  most_chars: int = 2_000, id_column: str = "doc_id", text_column: str = "text",
+                  id_column: str = "doc_id", text_column: str = "text",
                   lang_column: str = "lang") -> LanguageModel:
-    """Learn from the first ``most_chars`` of at most ``per_language`` texts for each language.
+    """Learn from at most ``per_language`` whole texts for each language.
 
     The texts are picked by a hash of their id. Rows without a language or
     without a letter teach nothing. No such row at all is an error.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("_id").cast("string")), "_id")
-    start = F.substring(text_of(text_column), 1, most_chars).alias("text")
     rows = (
-        docs.select(F.col(id_column).alias("_id"), F.col(lang_column).cast("string").alias("lang"), start)
+        docs.select(F.col(id_column).alias("_id"), F.col(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
         .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("_place", F.row_number().over(order))
         .filter(F.col("_place") <= per_language)

@@ -21,7 +21,7 @@ from adledger.llm.frames import text_of
 
 LEVEL = 3
 DICTIONARY_BYTES = 112_640
-# A dictionary learns phrases; more than the start of each sampled text teaches it little.
+# Dictionaries trained on the starts of texts tell the classes apart better than those trained on whole texts.
 SAMPLE_BYTES = 1_500
 
 
@@ -68,7 +68,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6_000, id_c
                 text_column: str = "text", label_column: str = "quality") -> QualityModel:
     """Learn from at most ``per_class`` labelled documents of each class, picked by a hash of their id.
 
-    Half of them build the dictionaries, the other half set the curve. Labels
+    The starts of half of them build the dictionaries, the whole texts of the other half set the curve. Labels
     other than 0 and 1 and labels without a document are ignored. Without
     documents of both classes there is nothing to learn, which is an error.
     """
@@ -80,8 +80,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6_000, id_c
     for value in (0, 1):
         some = rows.filter(F.col("label") == value).orderBy("_pick", "_id").limit(per_class)
         sample = some if sample is None else sample.union(some)
-    start = F.substring(text_of(text_column), 1, 8 * SAMPLE_BYTES).alias("text")
-    texts = docs.select(F.col(id_column).alias("_id"), start)
+    texts = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("text"))
     # At most twice per_class rows, so they fit a broadcast and the driver.
     found = texts.join(F.broadcast(sample), "_id").select("text", "label", "_pick", "_id").toPandas()
     found = found.sort_values(["_pick", "_id"]).reset_index(drop=True)

@@ -166,6 +166,12 @@ def test_quality_and_language_on_held_out_documents(spark):
     assert quality.score_quality(documents(spark, [None, ""]), model).select("score").distinct().count() == 1
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    starts = documents(spark, ["7 " * 1500 + text for text in ("the house and the garden " * 9, "das Haus und der Garten " * 9)])
+    languages = language.fit_languages(starts.withColumn("lang", F.when(F.col("doc_id") == 0, "en").otherwise("de")))
+    assert list(languages.predict(["the garden", "der Garten"])[0]) == ["en", "de"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, ["x"]).limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
