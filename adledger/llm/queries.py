@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm import chat_format, exact_dedup, language, main_text, mixing, near_dedup, packing, quality, repeated_text, top_k
+from adledger.llm import (
+    chat_format, collocations, exact_dedup, language, language_model, main_text, mixing, near_dedup, packing, quality, repeated_text, top_k, whitening,
+)
 from adledger.llm.frames import held_out
 from adledger.sources.tables import table_path
 
@@ -94,3 +96,23 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For each document the group of near-duplicates it belongs to."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among those that occur at least 100 times."""
+    return collocations.find_collocations(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's four strongest components, uncorrelated and with variance one."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", top_k.whole_components(F.col("embedding")).alias("vector"))
+    return whitening.whiten(vectors)
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is to a language model that learned from four fifths of them."""
+    docs = _table(spark, root, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = language_model.fit_language_model(docs.filter(~unseen))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", unseen.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
