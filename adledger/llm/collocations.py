@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from adledger.llm.frames import settled, text_of
 from adledger.llm.hashing import batches_of
-from adledger.llm.word_windows import BLOCK_BYTES, NOTHING, Words, byte_table, combined, counted, packed, prefix_hashes, unpacked
+from adledger.llm.word_windows import BLOCK_BYTES, NOTHING, Ranks, Words, byte_table, combined, counted, packs, prefix_hashes, unpacked
 
 LONGEST = 5
 UNKNOWN = "und"
@@ -31,21 +31,18 @@ _TABLE = byte_table(blanks=b"\t", breaks=b".,;:!?\n\v\f\r")
 # Leading words are split further if they begin this share of the windows of a block.
 HOT_SHARE = 1 / 2_000
 WINDOWS_PER_ROUTE = 1_000_000
-# Frequent words that every task may know, 8 bytes each. With more of them, rare words are told apart after the shuffle only.
-MOST_KNOWN_WORDS = 4_000_000
+# The most frequent words, known to every task (24 bytes each). If that is all that can be in a phrase,
+# windows end before any other word; else rare words are told apart after the shuffle only.
+MOST_KNOWN_WORDS = 1_000_000
 
 
-def windows_of(words: Words, known: np.ndarray | None = None) -> list[np.ndarray]:
-    """The window that starts at each word: its words, up to the end of the piece or the first word not ``known``."""
-    own = words.hashes
-    if known is not None:
-        found = np.searchsorted(known, own)
-        own = np.where(known[np.minimum(found, len(known) - 1)] == own, own, NOTHING) if len(known) else np.zeros_like(own)
+def windows_of(own: np.ndarray, piece: np.ndarray) -> list[np.ndarray]:
+    """The window that starts at each of ``own`` words: up to the end of its ``piece`` or to ``NOTHING``."""
     columns, still = [own], own != NOTHING
     for ahead in range(1, LONGEST):
         column = np.zeros_like(own)
         if len(own) > ahead:
-            still[: len(own) - ahead] &= (words.piece[ahead:] == words.piece[:-ahead]) & (own[ahead:] != NOTHING)
+            still[: len(own) - ahead] &= (piece[ahead:] == piece[:-ahead]) & (own[ahead:] != NOTHING)
             still[len(own) - ahead :] = False
             column[: len(own) - ahead] = np.where(still[: len(own) - ahead], own[ahead:], NOTHING)
         columns.append(column)
@@ -118,7 +115,7 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
         for lang, words in blocks(batches):
             hashes, at, n = counted(words.hashes)
             yield pd.DataFrame({"lang": lang, "word": hashes.view(np.int64), "text": [words.text(i) for i in at], "n": n})
-            hot, n = hot_prefixes(windows_of(words), max(50, int(len(words.hashes) * HOT_SHARE)))
+            hot, n = hot_prefixes(windows_of(words.hashes, words.piece), max(50, int(len(words.hashes) * HOT_SHARE)))
             yield pd.DataFrame({"lang": lang, "word": hot.view(np.int64), "text": None, "n": n})
 
     counts = settled(
@@ -131,44 +128,51 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(n * HOT_SHARE / 4))]) if sizes else F.lit(None)
     hot_rows = counts.filter("text is null").filter(F.col("n") >= share[F.col("lang")]).toPandas() if sizes else pd.DataFrame({"lang": [], "word": []})
     hot = {lang: np.sort(part["word"].to_numpy(np.int64).view(np.uint64)) for lang, part in hot_rows.groupby("lang")}
-    frequent = vocabulary.filter(F.col("n") >= least).select("lang", "word")
-    known = None
-    if frequent.count() <= MOST_KNOWN_WORDS:
-        known = {lang: np.sort(part["word"].to_numpy(np.int64).view(np.uint64)) for lang, part in frequent.toPandas().groupby("lang")}
-    shared = texts.sparkSession.sparkContext.broadcast((hot, known))
+    frequent = vocabulary.filter(F.col("n") >= least).orderBy(F.desc("n"), "word", "lang").limit(MOST_KNOWN_WORDS + 1).select("lang", "word").toPandas()
+    complete = len(frequent) <= MOST_KNOWN_WORDS
+    ranks = {lang: Ranks(part["word"].to_numpy(np.int64).view(np.uint64)) for lang, part in frequent.groupby("lang")}
+    shared = texts.sparkSession.sparkContext.broadcast((hot, ranks))
     none = np.zeros(0, np.uint64)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hot, known = shared.value
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[np.ndarray], np.ndarray]]:
+        hot, ranks = shared.value
         for lang, words in blocks(batches):
-            columns = windows_of(words, None if known is None else known.get(lang, none))
+            if lang not in ranks:
+                continue
+            own = np.where(ranks[lang].known(words.hashes), words.hashes, NOTHING) if complete else words.hashes
+            columns, short = windows_of(own, words.piece), windows_of(ranks[lang].shorten(own), words.piece)
             phrases = columns[1] != NOTHING
-            columns = [c[phrases] for c in columns]
-            once = np.ones(len(columns[0]), np.int64)
+            columns, short = [c[phrases] for c in columns], [c[phrases] for c in short]
             split = hot.get(lang, none)
             route = prefix_hashes(columns, 2)
             still = np.isin(route, split)
             for length in range(2, LONGEST):
                 # Hot leading words are counted by themselves, as their windows go different ways.
-                own = [c[still] if i < length else np.zeros(int(still.sum()), np.uint64) for i, c in enumerate(columns)]
-                yield packed(own, once[still], -1 - (route[still] % np.uint64(routes[lang])).astype(np.int64)).assign(lang=lang)
+                own = [c[still] if i < length else np.zeros(int(still.sum()), np.uint64) for i, c in enumerate(short)]
+                yield lang, own, -1 - (route[still] % np.uint64(routes[lang])).astype(np.int64)
                 longer = prefix_hashes(columns, length + 1)
                 route = np.where(still, longer, route)
                 still &= (columns[length] != NOTHING) & np.isin(longer, split)
-            yield packed(columns, once, (route % np.uint64(routes[lang])).astype(np.int64)).assign(lang=lang)
+            yield lang, short, (route % np.uint64(routes[lang])).astype(np.int64)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, made in packs(parts(batches)):
+            yield made.assign(lang=lang)
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
-        lang, split = group["lang"].iloc[0], shared.value[0].get(group["lang"].iloc[0], none)
+        lang = group["lang"].iloc[0]
+        split, ranks = shared.value[0].get(lang, none), shared.value[1][lang]
         columns, times = unpacked(group["packed"], LONGEST)
         if group["route"].iloc[0] < 0:
             columns, counts, _ = combined(columns, times)
             rows, lengths = np.arange(len(counts)), sum((c != NOTHING).astype(int) for c in columns)
-            whole = counts >= least
+            whole, columns = counts >= least, [ranks.restore(c) for c in columns]
         else:
             rows, lengths, counts = frequent_phrases(columns, times, least)
+            columns, rows = [ranks.restore(c[rows]) for c in columns], np.arange(len(rows))
             whole = np.ones(len(rows), bool)
             for length in range(2, LONGEST):
-                whole &= (lengths != length) | ~np.isin(prefix_hashes([c[rows] for c in columns], length), split)
+                whole &= (lengths != length) | ~np.isin(prefix_hashes(columns, length), split)
         return _phrase_rows(lang, columns, rows[whole], lengths[whole], counts[whole])
 
     dealt = texts.mapInPandas(deal, "route long, packed binary, lang string")

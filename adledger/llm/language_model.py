@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from adledger.llm.frames import settled, text_of
 from adledger.llm.hashing import batches_of, mixed
-from adledger.llm.word_windows import BLOCK_BYTES, Words, byte_table, combined, counted, packed, unpacked
+from adledger.llm.word_windows import BLOCK_BYTES, WORD, Ranks, Words, byte_table, combined, counted, packed, packs, unpacked
 from adledger.sources.files import fresh_folder
 
-START, END = np.uint64(2), np.uint64(3)
+START, END = WORD | np.uint64(2), WORD | np.uint64(3)
 _TABLE = byte_table(blanks=b"\t\n\v\f\r")
 
 WINDOWS_PER_FILE = 1_000_000
@@ -92,53 +92,80 @@ def discounts(classes: np.ndarray) -> np.ndarray:
     return np.array([0.0, *np.clip(found, 0.05, [1.0, 2.0, 3.0])])
 
 
-def save_counts(folder: str, name: str, keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray, sums: np.ndarray) -> None:
-    """Store counts by key and sums by context, each sorted by hash, as one file; a repeated task replaces it by the same."""
+class HashArray:
+    """Values by key, sorted by hash, in a form that files hold and memory maps.
+
+    Keys with the same leading bits follow each other, and ``ends`` says where;
+    of each key only the next 32 bits are stored. Buckets hold about eight keys,
+    so a key that isn't there is taken for another once in 500 million times.
+    """
+
+    def __init__(self, size: int, bits: int, content: np.ndarray, columns: int):
+        self.bits, self.ends = bits, content[: 4 * (2**bits + 1)].view(np.uint32)
+        content = content[self.ends.nbytes :]
+        self.rest, self.values = content[: 4 * size].view(np.uint32), content[4 * size :].view(np.float32).reshape(size, columns)
+
+    @staticmethod
+    def content(keys: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        """What to store for ``keys``, with the head that :func:`read_arrays` needs."""
+        order = np.argsort(keys)
+        keys, bits = keys[order], max(1, len(keys).bit_length() - 3)
+        ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        rest = (keys >> np.uint64(32 - bits)).astype(np.uint32)
+        return [np.array([len(keys), bits, values.shape[1]], np.int64), ends.astype(np.uint32), rest, values[order].astype(np.float32)]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are here, and their values."""
+        bucket = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        rest = (keys >> np.uint64(32 - self.bits)).astype(np.uint32)
+        low, end = self.ends[bucket].astype(np.int64), self.ends[bucket + 1].astype(np.int64)
+        high = end.copy()
+        while (open_ := low < high).any():
+            middle = (low + high) // 2
+            less = open_ & (self.rest[np.minimum(middle, len(self.rest) - 1)] < rest)
+            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        rows = np.flatnonzero(low < end)
+        rows = rows[self.rest[low[rows]] == rest[rows]]
+        return rows, self.values[low[rows]]
+
+
+def save_arrays(folder: str, name: str, *arrays: tuple[np.ndarray, np.ndarray]) -> None:
+    """Store arrays of keys and values as one file; a repeated task replaces it by the same."""
     files, path = fs.FileSystem.from_uri(folder)
     files.create_dir(path, recursive=True)
-    by_key, by_context = np.argsort(keys), np.argsort(contexts)
-    parts = [np.array([len(keys), len(contexts)], np.int64), keys[by_key], contexts[by_context],
-             counts[by_key].astype(np.float32), sums[by_context].astype(np.float32)]
     own = f"{path}/_{uuid.uuid4().hex}"
     with files.open_output_stream(own) as out:
-        for part in parts:
-            out.write(np.ascontiguousarray(part).tobytes())
+        for keys, values in arrays:
+            for part in HashArray.content(keys, values):
+                out.write(np.ascontiguousarray(part).tobytes())
+            out.write(bytes(-out.tell() % 8))
     files.move(own, f"{path}/{name}")
 
 
-class StoredCounts:
-    """One file of :func:`save_counts`, mapped into memory; a file that was never written holds nothing."""
-
-    def __init__(self, folder: str, name: str):
-        files, path = fs.FileSystem.from_uri(folder)
-        path = f"{path}/{name}"
-        if files.get_file_info(path).type == fs.FileType.NotFound:
-            content = np.zeros(16, np.uint8)
-        elif isinstance(files, fs.LocalFileSystem):
-            content = np.memmap(path, np.uint8, "r")
-        else:
-            with files.open_input_file(path) as source:
-                content = np.frombuffer(source.read(), np.uint8)
-        n, m = (int(x) for x in content[:16].view(np.int64))
-        ends = np.cumsum([16, 8 * n, 8 * m, 4 * n, 16 * m])
-        parts = [content[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        self.keys, self.contexts = parts[0].view(np.uint64), parts[1].view(np.uint64)
-        self.counts, self.sums = parts[2].view(np.float32), parts[3].view(np.float32).reshape(m, 4)
-
-    @staticmethod
-    def _find(stored: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(keys), *values.shape[1:]), float)
-        if len(stored):
-            at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
-            found = stored[at] == keys
-            out[found] = values[at[found]]
-        return out
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        return self._find(self.keys, self.counts, keys)
-
-    def context(self, keys: np.ndarray) -> np.ndarray:
-        return self._find(self.contexts, self.sums, keys)
+def read_arrays(folder: str, name: str) -> list[HashArray]:
+    """The arrays of a file, mapped into memory; none if it was never written."""
+    files, path = fs.FileSystem.from_uri(folder)
+    path = f"{path}/{name}"
+    if files.get_file_info(path).type == fs.FileType.NotFound:
+        return []
+    if isinstance(files, fs.LocalFileSystem):
+        content = np.memmap(path, np.uint8, "r")
+    else:
+        with files.open_input_file(path) as source:
+            content = np.frombuffer(source.read(), np.uint8)
+    arrays, at = [], 0
+    while at < len(content):
+        size, bits, columns = (int(x) for x in content[at : at + 24].view(np.int64))
+        end = at + 24 + 4 * (2**bits + 1) + 4 * size * (1 + columns)
+        arrays.append(HashArray(size, bits, content[at + 24 : end], columns))
+        at = end + -end % 8
+    return arrays
+
+
+def by_count(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys that occur once, which need no value, and the others with their counts."""
+    once = counts == 1
+    return [(keys[once], np.zeros((int(once.sum()), 0))), (keys[~once], counts[~once, None])]
 
 
 @dataclass(frozen=True)
@@ -159,38 +186,41 @@ class LanguageModel:
         """Which file has the runs with ``u v`` in front."""
         return np.where(np.isin(v, self.hot), self.file_of(v, u), self.file_of(v))
 
-    def _looked_up(self, kind: np.ndarray, file: np.ndarray, keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and context sums for each key, file by file."""
-        counts, sums = np.zeros(len(keys)), np.zeros((len(keys), 4))
-        place = file * 3 + kind
+    def _looked_up(self, kind: np.ndarray, file: np.ndarray, keys: np.ndarray, others: np.ndarray, columns: int) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of ``keys``, and the ``columns`` stored for ``others``, file by file."""
+        counts, sums = np.zeros(len(keys)), np.zeros((len(keys), columns))
+        place = file * len(_KINDS) + kind
         order = np.argsort(place, kind="stable")
         at = np.flatnonzero(_starts(place[order])) if len(order) else order
         for start, end in zip(at, np.append(at[1:], len(order)), strict=True):
             rows = order[start:end]
-            number, which = divmod(int(place[rows[0]]), 3)
-            stored = StoredCounts(self.folder, f"{_KINDS[which]}-{number}")
-            counts[rows], sums[rows] = stored.count(keys[rows]), stored.context(contexts[rows])
+            number, which = divmod(int(place[rows[0]]), len(_KINDS))
+            stored = read_arrays(self.folder, f"{_KINDS[which]}-{number}")
+            if stored:
+                once, several, other = stored
+                counts[rows[once.find(keys[rows])[0]]] = 1
+                found, values = several.find(keys[rows])
+                counts[rows[found]] = values[:, 0]
+                found, values = other.find(others[rows])
+                sums[rows[found]] = values
         return counts, sums
 
     def log_probabilities(self, windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each window the log10 probability of its last token after the others, and how often that occurs in the corpus."""
         u, v, w = windows
         word, at = np.unique(w, return_inverse=True)
-        kind = np.zeros(len(word), np.int64)
-        continued, stored = self._looked_up(kind + _WORDS, self.file_of(word), key_of(word), key_of(word))
-        known = stored[:, 0]
+        continued, known = self._looked_up(np.full(len(word), _WORDS), self.file_of(word), key_of(word), key_of(word), 1)
         taken, classes = discounts(self.classes[1]), self.classes[1]
         seen = max(1, int(classes[5]))
         rest = taken[1] * classes[0] + taken[2] * classes[1] + taken[3] * (classes[4] - classes[0] - classes[1])
         spread = rest / seen if classes[5] else 1.0
         p = (np.maximum(0, continued - taken[np.minimum(3, continued).astype(int)]) / seen + spread / (self.vocabulary + 1))[at]
 
-        hot = np.isin(v, self.hot)
-        pairs = self._looked_up(np.where(hot, _PAIRS, _RUNS), self.file_of(v), key_of(v, w), key_of(v))
+        pairs = self._looked_up(np.where(np.isin(v, self.hot), _PAIRS, _RUNS), self.file_of(v), key_of(v, w), key_of(v), 4)
         p = _interpolated(*pairs, discounts(self.classes[2]), p, least=1)
-        runs = self._looked_up(np.full(len(w), _RUNS), self.run_files(u, v), key_of(u, v, w), key_of(u, v))
+        runs = self._looked_up(np.full(len(w), _RUNS), self.run_files(u, v), key_of(u, v, w), key_of(u, v), 4)
         p = _interpolated(*runs, discounts(self.classes[3]), p, least=LEAST_RUN)
-        return np.log10(p), known[at]
+        return np.log10(p), known[at, 0]
 
 
 _KINDS = ("runs", "pairs", "words")
@@ -243,8 +273,10 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
     sizes = counts.agg(F.sum("words").alias("words"), F.sum("tokens").alias("tokens")).first()
     tokens, vocabulary = sizes["tokens"] or 0, sizes["words"] or 0
     least = max(WINDOWS_PER_FILE // 2, int(tokens * HOT_SHARE))
-    top = counts.select(F.explode(F.arrays_zip("top", "times")).alias("w")).filter(F.col("w.times") >= least).select("w.top").toPandas()
-    hot = np.sort(top["top"].to_numpy(np.int64).view(np.uint64))
+    top = counts.select(F.explode(F.arrays_zip("top", "times")).alias("w")).select("w.*").toPandas().sort_values(["times", "top"], ascending=False)
+    frequent = top["top"].to_numpy(np.int64).view(np.uint64)
+    hot = np.sort(frequent[(top["times"] >= least).to_numpy()])
+    ranks = spark.sparkContext.broadcast(Ranks(frequent))
     model = LanguageModel(folder, max(1, -(-tokens // WINDOWS_PER_FILE)), hot, tokens, vocabulary, {})
 
     def rows(kind: str, made: pd.DataFrame) -> pd.DataFrame:
@@ -254,20 +286,23 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
         return pd.DataFrame({"kind": ["classes"], "route": order, "packed": [count_classes(counts).tobytes()]})
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for (u, v, w), _, _ in _blocks(batches):
-            yield packed([u, v, w], np.ones(len(w), np.int64), model.run_files(u, v))
+        shorten = ranks.value.shorten
+        runs = (("", [*map(shorten, windows)], model.run_files(*windows[:2])) for windows, _, _ in _blocks(batches))
+        for _, made in packs(runs):
+            yield made
 
     def followers(v: np.ndarray, w: np.ndarray, times: np.ndarray) -> tuple[list[np.ndarray], list[pd.DataFrame]]:
         """What to store of whole pairs ``v w``, and what they tell about ``w``."""
         if not len(v):
-            none = np.zeros(0, np.uint64)
-            return [none, np.zeros(0), none, np.zeros((0, 4))], []
+            return [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, 4), np.int64)], []
         fresh = _starts(v)
-        made = [classes(2, times), rows("words", packed([w], np.ones(len(w), np.int64), model.file_of(w)))]
+        (after,), continued, _ = combined([w], np.ones(len(w), np.int64))
+        made = [classes(2, times), rows("words", packed([ranks.value.shorten(after)], continued, model.file_of(after)))]
         return [key_of(v, w), times, key_of(v[fresh]), _group_sums(fresh, times)], made
 
     def store_runs(group: pd.DataFrame) -> pd.DataFrame:
-        (u, v, w), times, _ = combined(*unpacked(group["packed"], 3))
+        columns, times = unpacked(group["packed"], 3)
+        (u, v, w), times, _ = combined([ranks.value.restore(c) for c in columns], times)
         fresh = _starts(u, v)
         sums, contexts = _group_sums(fresh, times), key_of(u[fresh], v[fresh])
         frequent, useful = times >= LEAST_RUN, sums[:, 2] + sums[:, 3] > 0
@@ -275,14 +310,16 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
         split = np.isin(pair_v, model.hot)
         stored, made = followers(pair_v[~split], pair_w[~split], before[~split])
         own = [key_of(u[frequent], v[frequent], w[frequent]), times[frequent], contexts[useful], sums[useful]]
-        save_counts(folder, f"runs-{group['route'].iloc[0]}", *map(np.concatenate, zip(own, stored, strict=True)))
-        partly = packed([pair_v[split], pair_w[split]], before[split], model.file_of(pair_v[split]))
+        keys, counts, others, values = map(np.concatenate, zip(own, stored, strict=True))
+        save_arrays(folder, f"runs-{group['route'].iloc[0]}", *by_count(keys, counts), (others, values))
+        partly = packed([ranks.value.shorten(x[split]) for x in (pair_v, pair_w)], before[split], model.file_of(pair_v[split]))
         return pd.concat([classes(3, times), rows("pairs", partly), *made])
 
     def store_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        (v, w), before, _ = combined(*unpacked(group["packed"], 2))
-        stored, made = followers(v, w, before)
-        save_counts(folder, f"pairs-{group['route'].iloc[0]}", *stored)
+        columns, before = unpacked(group["packed"], 2)
+        (v, w), before, _ = combined([ranks.value.restore(c) for c in columns], before)
+        (keys, counts, others, values), made = followers(v, w, before)
+        save_arrays(folder, f"pairs-{group['route'].iloc[0]}", *by_count(keys, counts), (others, values))
         return pd.concat(made)
 
     def deal_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -294,10 +331,9 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
     def store_words(group: pd.DataFrame) -> pd.DataFrame:
         told = group["kind"] == "counts"
         (words,), times, _ = combined(*unpacked(group.loc[told, "packed"], 1))
-        (after,), continued, _ = combined(*unpacked(group.loc[~told, "packed"], 1))
-        sums = np.zeros((len(words), 4), np.int64)
-        sums[:, 0] = times
-        save_counts(folder, f"words-{group['route'].iloc[0]}", key_of(after), continued, key_of(words), sums)
+        (after,), continued = unpacked(group.loc[~told, "packed"], 1)
+        (after,), continued, _ = combined([ranks.value.restore(after)], continued)
+        save_arrays(folder, f"words-{group['route'].iloc[0]}", *by_count(key_of(after), continued), (key_of(words), times[:, None]))
         return classes(1, continued)
 
     kinds = "kind string, route long, packed binary"

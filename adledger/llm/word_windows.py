@@ -1,12 +1,14 @@
 """Words of many texts at once, and runs of neighbouring words sent through a shuffle in packed form.
 
-A word is known by a hash of 64 bits. Windows are rows of such hashes, equal
+A word is known by a hash of 63 bits. Windows are rows of such hashes, equal
 ones combined before they leave a task, with a number that says how many
-there were.
+there were. On the way frequent words go by their rank, which takes less room.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import zstandard
@@ -14,8 +16,11 @@ import zstandard
 from adledger.llm.hashing import Substrings, mixed
 
 BLOCK_BYTES = 2_000_000
-# Stands where a window has no word, as no word has this hash.
+# So many windows are packed together.
+PACKED_WINDOWS = 1_000_000
+# Stands where a window has no word. Words have this bit set in their hash; smaller numbers are ranks.
 NOTHING = np.uint64(0)
+WORD = np.uint64(2**63)
 
 
 def byte_table(blanks: bytes, breaks: bytes = b"") -> bytes:
@@ -38,7 +43,7 @@ class Words:
         inside[1:-1] = (letters != 32) & (letters != 10)
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.hashes = np.maximum(Substrings(letters)(self.starts, self.ends), np.uint64(1))
+        self.hashes = Substrings(letters)(self.starts, self.ends) | WORD
         self.of = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), self.starts, side="right")
         self.piece = np.searchsorted(np.flatnonzero(letters == 10), self.starts)
 
@@ -75,6 +80,25 @@ def combined(columns: list[np.ndarray], times: np.ndarray, first: np.ndarray | N
     return [c[kept] for c in columns], np.add.reduceat(times[order].astype(np.int64), at), None if first is None else first[kept]
 
 
+class Ranks:
+    """Small numbers for the words given by hash, most frequent first; other words keep their hash."""
+
+    def __init__(self, by_frequency: np.ndarray):
+        self.hashes = np.concatenate([[NOTHING], by_frequency]).astype(np.uint64)
+        self.order = np.argsort(self.hashes)
+        self.sorted = self.hashes[self.order]
+
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        return self.sorted[np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)] == hashes
+
+    def shorten(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
+        return np.where(self.sorted[at] == hashes, self.order[at].astype(np.uint64), hashes)
+
+    def restore(self, shortened: np.ndarray) -> np.ndarray:
+        return np.where(shortened < WORD, self.hashes[np.minimum(shortened, len(self.hashes) - 1)], shortened)
+
+
 def packed(columns: list[np.ndarray], times: np.ndarray, route: np.ndarray) -> pd.DataFrame:
     """Windows as one ``packed`` value for each ``route``, equal windows combined."""
     columns, times, route = combined(columns, times, route)
@@ -82,15 +106,37 @@ def packed(columns: list[np.ndarray], times: np.ndarray, route: np.ndarray) -> p
         return pd.DataFrame({"route": np.zeros(0, np.int64), "packed": []})
     at = np.flatnonzero(np.concatenate([[True], route[1:] != route[:-1]]))
     compress = zstandard.ZstdCompressor(level=1).compress
+    table = np.stack([*columns, times.astype(np.uint64)])
+    # Bytes of the same weight lie together, so that those of small numbers vanish.
     values = [
-        compress(b"".join([*(c[start:end].tobytes() for c in columns), times[start:end].tobytes()]))
+        compress(np.ascontiguousarray(table[:, start:end]).view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1).tobytes())
         for start, end in zip(at, np.append(at[1:], len(route)), strict=True)
     ]
     return pd.DataFrame({"route": route[at].astype(np.int64), "packed": values})
 
 
-def unpacked(values: pd.Series, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+def packs(parts: Iterable[tuple[str, list[np.ndarray], np.ndarray]]) -> Iterator[tuple[str, pd.DataFrame]]:
+    """Windows from many blocks, given with a label and their routes, packed by label; few large packs take less room."""
+    held: dict[str, list[list[np.ndarray]]] = {}
+    size = 0
+
+    def release() -> Iterator[tuple[str, pd.DataFrame]]:
+        for label in list(held):
+            *columns, route = (np.concatenate(column) for column in zip(*held.pop(label), strict=True))
+            yield label, packed(columns, np.ones(len(route), np.int64), route)
+
+    for label, columns, route in parts:
+        held.setdefault(label, []).append([*columns, route])
+        size += len(route)
+        if size >= PACKED_WINDOWS:
+            yield from release()
+            size = 0
+    yield from release()
+
+
+def unpacked(values: Iterable[bytes], width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The windows of ``width`` words in packed ``values``, and how often each occurs."""
     expand = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(expand(value), np.uint64).reshape(width + 1, -1) for value in values]
+    parts = [np.frombuffer(expand(value), np.uint8).reshape(width + 1, 8, -1).transpose(0, 2, 1) for value in values]
+    parts = [np.ascontiguousarray(part).view(np.uint64)[:, :, 0] for part in parts] or [np.zeros((width + 1, 0), np.uint64)]
     return [np.concatenate([p[i] for p in parts]) for i in range(width)], np.concatenate([p[width] for p in parts]).view(np.int64)
