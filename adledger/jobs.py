@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from adledger.functions.expressions import as_date, refuse_unreadable_estimates
 from adledger.plans import backfill, enrich, export, feed, forecast, insights, ledger, promotion, report, run, schedule
+from adledger.schemas import TABLES
 from adledger.sources import workbooks
 from adledger.sources.csv_tables import read_csv_table
-from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, shared_root, write_csv, write_snapshot
+from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, input_state, lasting_folder, shared_root, write_csv, write_snapshot
+from adledger.sources.keyed import buckets_of
 from adledger.sources.tables import Inputs, table_path
 from adledger.streaming import feed_stream
 from adledger.streaming.feed_stream import StreamPaths
@@ -30,6 +32,10 @@ def _plan(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=TH
     return run.DailyPlan(Inputs(spark, root), as_of, since, threshold)
 
 
+def _run_folder(inputs: Inputs, job: str, *parameters) -> str:
+    return lasting_folder(inputs.spark, job, run.run_name(inputs, *map(str, parameters)))
+
+
 def _landed_schedule(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return schedule.land_schedules(i.schedule_history, i.schedule_current)
@@ -276,10 +282,14 @@ def _report_rows(spark: SparkSession, root: str, as_of, since, threshold) -> Dat
 
 def project_report(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=THRESHOLD,
                    out: str | None = None, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Active projects' rows of the new ledger, written as the daily report CSV."""
-    folder = out or fresh_folder(spark, "report")
-    rows = _report_rows(spark, root, as_of, since, threshold)
-    write_csv(rows, run.RunPaths(folder, as_date(as_of)).report, encoding)
+    """Active projects' rows of the new ledger, written as the daily report CSV.
+
+    The rows are computed once: the CSV and what is returned come from the same written table.
+    """
+    paths = run.RunPaths(out or fresh_folder(spark, "report"), as_date(as_of))
+    write_snapshot(_report_rows(spark, root, as_of, since, threshold), paths.report_rows)
+    rows = spark.read.parquet(paths.report_rows)
+    write_csv(rows, paths.report, encoding)
     return rows
 
 
@@ -300,9 +310,13 @@ def project_monthly_spend(spark: SparkSession, root: str, as_of=AS_OF, since=SIN
 def daily_run(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, on_overlap: str = "replace",
               on_gap: str = "fail", threshold=THRESHOLD, out: str | None = None,
               encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Run the daily batch for one date; returns the run summary row."""
-    return run.run_daily(Inputs(spark, root), out or fresh_folder(spark, "daily_run"), as_of, since,
-                         on_overlap, on_gap, threshold, encoding=encoding)
+    """Run the daily batch for one date; returns the run summary row.
+
+    Without ``out`` the folder is named after the inputs and parameters, so that a rerun replaces what a stopped run left.
+    """
+    inputs = Inputs(spark, root)
+    out = out or _run_folder(inputs, "daily_run", as_of, since, on_overlap, on_gap, threshold, encoding)
+    return run.run_daily(inputs, out, as_of, since, on_overlap, on_gap, threshold, encoding=encoding)
 
 
 def daily_run_from_files(tables: Inputs, csv_paths: dict[str, str], as_of=AS_OF, since=SINCE,
@@ -313,21 +327,30 @@ def daily_run_from_files(tables: Inputs, csv_paths: dict[str, str], as_of=AS_OF,
     ``csv_paths`` names the file or folder of each such table; ``tables`` holds the others.
     """
     spark = tables.spark
-    out = out or fresh_folder(spark, "daily_run")
+    inputs = tables.replace(**{name: read_csv_table(spark, path, name, encoding) for name, path in csv_paths.items()})
+    out = out or _run_folder(inputs, "daily_run_from_files", as_of, since, on_overlap, on_gap, threshold, encoding)
     paths = run.RunPaths(out.rstrip("/"), as_date(as_of))
     if "ledger" in csv_paths and files_under(spark.read.text(csv_paths["ledger"]), paths.ledger_csv):
         raise ValueError("the new ledger must not be written over the input ledger")
-    inputs = tables.replace(**{name: read_csv_table(spark, path, name, encoding) for name, path in csv_paths.items()})
     run.run_daily(inputs, out, as_of, since, on_overlap, on_gap, threshold, encoding=encoding)
     return run.read_ledger_snapshot(spark, paths.ledger)
 
 
 def ledger_promotion(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=THRESHOLD,
                      out: str | None = None) -> DataFrame:
-    """Make the day's new ledger the current one; returns what changes, per date."""
-    plan = _plan(spark, root, as_of, since, threshold)
-    folder = out or fresh_folder(spark, "ledger_versions")
-    promoted = promotion.promote(lambda: plan.new_ledger("replace"), folder, plan.as_of, spark)
+    """Make the day's new ledger the current one; returns what changes, per date.
+
+    If ``out`` holds the promoted ledger of an earlier run date, the new one
+    continues it instead of the input table's.
+    """
+    inputs = Inputs(spark, root)
+    earlier = promotion.current_ledger(spark, out, before=as_date(as_of)) if out else None
+    if earlier is not None:
+        inputs = inputs.replace(ledger=earlier)
+    plan = run.DailyPlan(inputs, as_of, since, threshold, buckets=0 if earlier is None else buckets_of(earlier))
+    name = run.run_name(inputs, str(plan.since), threshold)
+    folder = out or lasting_folder(spark, "ledger_versions", name, str(plan.as_of))
+    promoted = promotion.promote(lambda: plan.new_ledger("replace"), folder, plan.as_of, name, spark)
     return promotion.ledger_changes(plan.ledger, promoted)
 
 
@@ -458,35 +481,39 @@ def project_cost_drift(spark: SparkSession, root: str, threshold=THRESHOLD) -> D
 
 # --- Streams ----------------------------------------------------------------
 
-def _feed_source(spark: SparkSession, root: str) -> DataFrame:
-    return feed_stream.file_stream(spark, table_path(root, "delivery_feed"), feed_stream.FEED_SCHEMA)
+def _stream_source(spark: SparkSession, root: str, table: str, job: str, out: str | None) -> tuple[DataFrame, StreamPaths]:
+    """Rows of ``table`` as they arrive, and where ``job`` keeps its results and progress.
+
+    Without ``out`` that folder is named after the input, so that a restart resumes.
+    """
+    path = table_path(root, table)
+    source = feed_stream.file_stream(spark, path, TABLES[table])
+    return source, StreamPaths(out or lasting_folder(spark, job, input_state(spark.read.schema(TABLES[table]).parquet(path))))
 
 
 def feed_stream_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land feed rows from the stream of pushed files, each row exactly once."""
-    paths = StreamPaths(out or fresh_folder(spark, "feed_stream_landing"))
-    feed_stream.start_feed_landing(_feed_source(spark, root), paths)
+    source, paths = _stream_source(spark, root, "delivery_feed", "feed_stream_landing", out)
+    feed_stream.start_feed_landing(source, paths)
     return feed_stream.read_feed_landing(spark, paths)
 
 
 def feed_stream_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per slot-day, the most recently pushed numbers, upserted from the stream."""
-    paths = StreamPaths(out or fresh_folder(spark, "feed_stream_latest"))
-    feed_stream.start_feed_latest(_feed_source(spark, root), paths)
+    """Per slot-day, the most recently pushed numbers, kept current from the stream."""
+    source, paths = _stream_source(spark, root, "delivery_feed", "feed_stream_latest", out)
+    feed_stream.start_feed_latest(source, paths)
     return feed_stream.read_feed_latest(spark, paths)
 
 
 def feed_stream_file_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running delivery totals per feed file and day, kept current from the stream."""
-    paths = StreamPaths(out or fresh_folder(spark, "feed_stream_file_totals"))
-    feed_stream.start_feed_file_totals(_feed_source(spark, root), paths)
+    source, paths = _stream_source(spark, root, "delivery_feed", "feed_stream_file_totals", out)
+    feed_stream.start_feed_file_totals(source, paths)
     return feed_stream.read_feed_file_totals(spark, paths)
 
 
 def third_party_arrivals_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily arrivals of third-party readings per source, kept current from the stream."""
-    paths = StreamPaths(out or fresh_folder(spark, "third_party_arrivals"))
-    source = feed_stream.file_stream(spark, table_path(root, "third_party_counts"),
-                                     feed_stream.READINGS_SCHEMA)
+    source, paths = _stream_source(spark, root, "third_party_counts", "third_party_arrivals", out)
     feed_stream.start_third_party_arrivals(source, paths)
     return feed_stream.read_third_party_arrivals(spark, paths)

@@ -149,9 +149,9 @@ def increment_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
-def append_to_ledger(ledger: DataFrame, increment: DataFrame, shared_dates: DataFrame,
-                     policy: str = "replace") -> DataFrame:
-    """Append the increment; on shared dates either side gives way, by policy.
+def parts_after_append(ledger: DataFrame, increment: DataFrame, shared_dates: DataFrame,
+                       policy: str = "replace") -> tuple[DataFrame, DataFrame]:
+    """What stays of the ledger and of the increment; on shared dates either side gives way, by policy.
 
     'replace' drops the ledger's rows on shared dates, 'keep' drops the
     increment's. The shared date set has one row per calendar day at most,
@@ -159,13 +159,19 @@ def append_to_ledger(ledger: DataFrame, increment: DataFrame, shared_dates: Data
     """
     dates = F.broadcast(shared_dates.select("dt"))
     if policy == "replace":
-        kept = ledger.join(dates, "dt", "left_anti")
-        return kept.unionByName(increment)
+        return ledger.join(dates, "dt", "left_anti").select(*ledger.columns), increment
     if policy == "keep":
-        return ledger.unionByName(increment.join(dates, "dt", "left_anti"))
+        return ledger, increment.join(dates, "dt", "left_anti")
     raise ValueError(f"unknown overlap policy {policy!r}; use 'replace' or 'keep'")
 
 
+def append_to_ledger(ledger: DataFrame, increment: DataFrame, shared_dates: DataFrame,
+                     policy: str = "replace") -> DataFrame:
+    """Append the increment to the ledger; see :func:`parts_after_append`."""
+    kept, added = parts_after_append(ledger, increment, shared_dates, policy)
+    return kept.unionByName(added)
+
+
 def correction_rows(adjustments: DataFrame, current: DataFrame) -> DataFrame:
     """One correction per slot-day: manual adjustments first, then current bookings.
 
@@ -250,6 +256,16 @@ def restatement_table(corrections: DataFrame, totals: DataFrame) -> DataFrame:
     return corr.unionByName(tot).groupBy(*KEY).agg(*[F.max(c).alias(c) for c in cols])
 
 
+def _restated(joined: DataFrame, types: T.StructType, threshold: int) -> DataFrame:
+    """Ledger rows joined with their restatement, in the ledger's columns."""
+    high = F.col("project_id") >= threshold
+    zeroed = {c: F.when(high, F.lit(0).cast(types[c].dataType)).otherwise(F.col(c)) for c in RESTATED}
+    new = _corrected(zeroed, F.coalesce(F.col("_applies"), F.lit(False)))
+    for m in MEASURES:
+        new[m] = F.coalesce("t_" + m, m)
+    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in LEDGER_COLUMNS])
+
+
 def restate_ledger(ledger: DataFrame, corrections: DataFrame, totals: DataFrame,
                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Threshold zeroing, then corrections, then reading overlay, over every row.
@@ -257,16 +273,22 @@ def restate_ledger(ledger: DataFrame, corrections: DataFrame, totals: DataFrame,
     Rows are never added, removed or merged. The ledger is the one large
     input; it is joined once, against the per-key restatement table.
     """
-    joined = join_null_safe(ledger, restatement_table(corrections, totals), KEY)
-    high = F.col("project_id") >= threshold
-    zeroed = {
-        c: F.when(high, F.lit(0).cast(ledger.schema[c].dataType)).otherwise(F.col(c)) for c in RESTATED
-    }
-    applies = F.coalesce(F.col("_applies"), F.lit(False))
-    new = _corrected(zeroed, applies)
-    for m in MEASURES:
-        new[m] = F.coalesce("t_" + m, m)
-    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in LEDGER_COLUMNS])
+    return _restated(join_null_safe(ledger, restatement_table(corrections, totals), KEY), ledger.schema, threshold)
+
+
+def restate_keyed_ledger(ledger: DataFrame, buckets: int, corrections: DataFrame, totals: DataFrame,
+                         threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The same as :func:`restate_ledger` for a ledger stored by key in ``buckets``, whose rows stay where they are.
+
+    The restatement table, the smaller side, is dealt to the same buckets; left
+    to itself, Spark moves the side with fewer parts. Only rows with a null in
+    their key, which match each other there, are moved and joined apart.
+    """
+    table = restatement_table(corrections, totals)
+    whole = F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull() & F.col(KEY[2]).isNotNull()
+    joined = ledger.where(whole).join(table.where(whole).repartition(buckets, *KEY), KEY, "left")
+    apart = join_null_safe(ledger.where(~whole), table.where(~whole), KEY)
+    return _restated(joined, ledger.schema, threshold).union(_restated(apart, ledger.schema, threshold))
 
 
 def restatement_changes(ledger: DataFrame, corrections: DataFrame,

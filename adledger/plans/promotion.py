@@ -1,8 +1,8 @@
 """Versions of the ledger: which one is current, and what a new one changes.
 
-Each run date's ledger is a folder of its own. It becomes current by one
-marker file, written after all its data, so readers see either the old
-ledger or the whole new one. Older versions are never touched.
+Each run's ledger is a folder of its own, stored by key for the next run. It
+becomes current by one marker file, written after all its data, so readers see
+either the old ledger or the whole new one. Older versions are never touched.
 """
 
 from __future__ import annotations
@@ -13,39 +13,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.plans.run import read_ledger_snapshot, write_ledger_snapshot
-from adledger.schemas import LEDGER_COLUMNS
+from adledger.schemas import KEY, LEDGER_COLUMNS
+from adledger.sources.files import hadoop_path
+from adledger.sources.keyed import read_keyed, write_keyed
 
 _MARKER = "_CURRENT"
 
 
-def _path(spark: SparkSession, path: str):
-    """A path in Hadoop's terms, and its file system."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def promote(new_ledger: Callable[[], DataFrame], folder: str, as_of: _dt.date, spark: SparkSession) -> DataFrame:
+def promote(new_ledger: Callable[[], DataFrame], folder: str, as_of: _dt.date, name: str, spark: SparkSession) -> DataFrame:
     """Write the ledger of ``as_of`` under ``folder``, make it current and return it as written.
 
-    A rerun after a stop writes an unfinished version again. A promoted one
-    stays as it is, and ``new_ledger`` isn't called.
+    ``name`` stands for what the ledger was made from. A rerun after a stop
+    writes an unfinished version again. One that was finished stays as it is,
+    and ``new_ledger`` isn't called.
     """
-    version = f"{folder.rstrip('/')}/as_of={as_of.isoformat()}"
-    marker, files = _path(spark, f"{version}/{_MARKER}")
+    version = f"{folder.rstrip('/')}/as_of={as_of.isoformat()}/run={name}"
+    marker, files = hadoop_path(spark, f"{version}/{_MARKER}")
     if not files.exists(marker):
-        write_ledger_snapshot(new_ledger(), version)
-        files.create(marker, True).close()
-    return read_ledger_snapshot(spark, version)
-
-
-def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The promoted ledger with the latest run date; an error if there is none."""
-    pattern, files = _path(spark, f"{folder.rstrip('/')}/as_of=*/{_MARKER}")
-    versions = [found.getPath().getParent().toString() for found in files.globStatus(pattern)]
-    if not versions:
-        raise LookupError(f"no ledger was promoted under {folder}")
-    return read_ledger_snapshot(spark, max(versions))
+        write_keyed(new_ledger().select(*LEDGER_COLUMNS), version, KEY)
+    files.create(marker, True).close()
+    return read_keyed(spark, version, KEY)
+
+
+def current_ledger(spark: SparkSession, folder: str, before: _dt.date | None = None) -> DataFrame | None:
+    """The promoted ledger with the latest run date, among those ``before`` a date if given.
+
+    Of several for one run date the one promoted last counts. None if there is none.
+    """
+    pattern, files = hadoop_path(spark, f"{folder.rstrip('/')}/as_of=*/run=*/{_MARKER}")
+    versions = []
+    for found in files.globStatus(pattern) or []:
+        version = found.getPath().getParent()
+        as_of = version.getParent().getName().removeprefix("as_of=")
+        if before is None or as_of < before.isoformat():
+            versions.append((as_of, found.getModificationTime(), version.toString()))
+    return read_keyed(spark, max(versions)[2], KEY) if versions else None
 
 
 def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:

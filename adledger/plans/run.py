@@ -32,13 +32,15 @@ from adledger.plans.ledger import (
     increment_rows,
     land_ledger,
     overlap_dates,
+    parts_after_append,
+    restate_keyed_ledger,
     restate_ledger,
     third_party_totals,
 )
 from adledger.plans.report import active_projects, project_report
 from adledger.plans.schedule import land_schedules
 from adledger.schemas import LEDGER_COLUMNS, TABLES
-from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, input_state, snapshot_complete, write_csv, write_snapshot
+from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, hadoop_path, input_state, snapshot_complete, write_csv, write_snapshot
 from adledger.sources.tables import Inputs
 
 
@@ -57,9 +59,8 @@ def _materialise(df: DataFrame, name: str, made: list[str]) -> DataFrame:
 
 
 def _remove(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    target, files = hadoop_path(spark, path)
+    files.delete(target, True)
 
 
 class RunRefused(RuntimeError):
@@ -74,6 +75,8 @@ class DailyPlan:
     as_of: _dt.date
     since: _dt.date = field(default_factory=lambda: as_date(DEFAULT_SINCE))
     threshold: int = DEFAULT_THRESHOLD
+    # In how many buckets the ledger is stored by key, which spares moving it for its restatement; 0 if it isn't.
+    buckets: int = 0
 
     def __post_init__(self):
         self.as_of = as_date(self.as_of)
@@ -148,12 +151,21 @@ class DailyPlan:
         return third_party_totals(self.inputs.third_party_counts)
 
     def new_ledger(self, policy: str = "replace") -> DataFrame:
+        if self.buckets:
+            kept, added = parts_after_append(self.ledger, increment_rows(self.enriched), self.shared_dates, policy)
+            return restate_keyed_ledger(kept, self.buckets, self.corrections, self.totals, self.threshold).unionByName(
+                restate_ledger(added, self.corrections, self.totals, self.threshold))
         return restate_ledger(self.appended(policy), self.corrections, self.totals, self.threshold)
 
     def active_ledger(self, policy: str = "replace") -> DataFrame:
-        """The new ledger's rows of active projects; the others go before they are restated."""
-        rows = self.appended(policy).join(self.active, "project_id", "left_semi").select(*LEDGER_COLUMNS)
-        return restate_ledger(rows, self.corrections, self.totals, self.threshold)
+        """The new ledger's rows of active projects; all other rows go before anything is grouped or joined."""
+        def of_active(rows: DataFrame) -> DataFrame:
+            return rows.join(self.active, "project_id", "left_semi")
+
+        i = self.inputs
+        corrections = correction_rows(of_active(i.cost_adjustments), of_active(i.schedule_current))
+        rows = of_active(self.appended(policy)).select(*LEDGER_COLUMNS)
+        return restate_ledger(rows, corrections, third_party_totals(of_active(i.third_party_counts)), self.threshold)
 
     @cached_property
     def active(self) -> DataFrame:
@@ -200,6 +212,10 @@ class RunPaths:
     def report(self) -> str:
         return f"{self.root}/report/daily_report_{yyyymmdd(self.as_of)}.csv"
 
+    @property
+    def report_rows(self) -> str:
+        return f"{self.root}/report_rows/as_of={self.as_of.isoformat()}"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/ledger/as_of={self.as_of.isoformat()}"
@@ -284,7 +300,7 @@ def _write_outputs(plan: DailyPlan, paths: RunPaths, status: str, policy: str, s
     return spark.createDataFrame([summary], SUMMARY_SCHEMA)
 
 
-def _run_name(inputs: Inputs, *parameters) -> str:
+def run_name(inputs: Inputs, *parameters) -> str:
     """A name that changes with any input file, its size or time, and any parameter."""
     state = [input_state(inputs.table(name)) for name in sorted(TABLES)]
     return hashlib.sha256(repr((state, parameters)).encode()).hexdigest()[:16]
@@ -303,7 +319,7 @@ def replay_daily_runs(inputs: Inputs, work_root: str, first, last, since=DEFAULT
     """
     spark = inputs.spark
     day, last = as_date(first), as_date(last)
-    work_root = f"{work_root.rstrip('/')}/{_run_name(inputs, day, as_date(since), threshold)}"
+    work_root = f"{work_root.rstrip('/')}/{run_name(inputs, day, as_date(since), threshold)}"
     current = inputs
     path = None
     while day <= last:

@@ -8,6 +8,7 @@ which a cluster points at storage every executor can reach.
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import os
 import re
 import tempfile
@@ -47,6 +48,18 @@ def shared_root(spark: SparkSession) -> str:
     return fallback
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` in Hadoop's terms, and the file system it is on."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def lasting_folder(spark: SparkSession, job: str, *named_after) -> str:
+    """The output folder of ``job`` for these inputs and parameters, the same each time, so that a restart finds it."""
+    name = hashlib.sha256(repr(named_after).encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/adledger/{job}/{name}"
+
+
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/adledger/{job}/{uuid.uuid4().hex}"
@@ -169,18 +182,15 @@ def input_state(df: DataFrame) -> list[tuple]:
     files = sorted(df.inputFiles())
     if not files:
         return [(df.semanticHash(),)]
-    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
     state = []
     for file in files:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-        status = path.getFileSystem(conf).getFileStatus(path)
+        path, system = hadoop_path(df.sparkSession, df.sparkSession.sparkContext._jvm.java.net.URI(file))
+        status = system.getFileStatus(path)
         state.append((file, status.getLen(), status.getModificationTime()))
     return state
 
 
 def snapshot_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished snapshot (Spark's success marker is there)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
+    marker, files = hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return files.exists(marker)

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from support import assert_same_rows
 
+from adledger import jobs
 from adledger.plans.forecast import booked_delivery_forecast
+from adledger.plans.ledger import restate_keyed_ledger, restate_ledger
 from adledger.plans.promotion import current_ledger, ledger_changes, promote
-from adledger.schemas import LEDGER
+from adledger.plans.run import DailyPlan
+from adledger.schemas import KEY, LEDGER
 from adledger.sources.csv_tables import read_csv_table
+from adledger.sources.files import shared_root
+from adledger.sources.keyed import buckets_of, read_keyed, write_keyed
+from adledger.sources.tables import Inputs
 
 D = dt.date
 
@@ -75,16 +83,59 @@ def test_changes_count_repeated_rows_and_skip_equal_dates(spark):
 
 def test_a_version_is_current_only_once_it_is_whole(spark, scratch):
     first, second = _ledger(spark, (D(2024, 1, 1), 1, None)), _ledger(spark, (D(2024, 1, 1), 2, None))
-    promote(lambda: first, scratch, D(2024, 1, 1), spark)
+    promote(lambda: first, scratch, D(2024, 1, 1), "a", spark)
 
     def fails():
         raise RuntimeError("made up: the run stops")
 
     with pytest.raises(RuntimeError):
-        promote(fails, scratch, D(2024, 1, 2), spark)
+        promote(fails, scratch, D(2024, 1, 2), "a", spark)
     assert current_ledger(spark, scratch).first().impressions == 1
-    promote(lambda: second, scratch, D(2024, 1, 2), spark)
+    promote(lambda: second, scratch, D(2024, 1, 2), "a", spark)
     assert current_ledger(spark, scratch).first().impressions == 2
-    assert promote(fails, scratch, D(2024, 1, 2), spark).count() == 1
-    with pytest.raises(LookupError):
-        current_ledger(spark, f"{scratch}/none")
+    assert promote(fails, scratch, D(2024, 1, 2), "a", spark).count() == 1
+    # Other inputs make another version of the same date; the earlier date keeps its own.
+    promote(lambda: first, scratch, D(2024, 1, 2), "b", spark)
+    assert current_ledger(spark, scratch).first().impressions == 1
+    assert current_ledger(spark, scratch, before=D(2024, 1, 1)) is None
+    assert current_ledger(spark, f"{scratch}/none") is None
+
+
+def test_the_next_run_continues_the_promoted_ledger(spark, small_dir, scratch):
+    jobs.ledger_promotion(spark, small_dir, as_of="2024-06-27", out=scratch)
+    first = current_ledger(spark, scratch)
+    jobs.ledger_promotion(spark, small_dir, as_of="2024-06-28", out=scratch)
+    inputs = Inputs(spark, small_dir).replace(ledger=first)
+    want = DailyPlan(inputs, "2024-06-28").new_ledger("replace")
+    assert_same_rows(current_ledger(spark, scratch), want.columns, want.collect(), "second run")
+
+
+def test_a_ledger_stored_by_key_is_restated_where_it_lies(spark, odd_dir, scratch):
+    plan = DailyPlan(Inputs(spark, odd_dir), "2024-06-28")
+    write_keyed(plan.ledger, scratch, KEY, buckets=5)
+    stored = read_keyed(spark, scratch, KEY)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        restated = restate_keyed_ledger(stored, buckets_of(stored), plan.corrections, plan.totals)
+        whole = restated._jdf.queryExecution().executedPlan().toString().split("Union", 1)[1]
+        # From the join down to the first scan, the stored ledger, nothing is shuffled.
+        before_scan = whole[whole.index("SortMergeJoin") : whole.index("FileScan")]
+        assert "Bucketed: true" in whole and "Exchange" not in before_scan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    want = restate_ledger(plan.ledger, plan.corrections, plan.totals)
+    assert_same_rows(restated, want.columns, want.collect(), "restated by key")
+
+
+def test_reruns_without_a_folder_find_the_one_they_began(spark, small_dir):
+    shared = f"{shared_root(spark)}/adledger"
+    first = jobs.daily_run(spark, small_dir).collect()
+    folders = set(os.listdir(f"{shared}/daily_run"))
+    (folder,) = [f"{shared}/daily_run/{name}" for name in folders]
+    written = sorted(os.listdir(f"{folder}/export"))
+    assert jobs.daily_run(spark, small_dir).collect() == first
+    assert set(os.listdir(f"{shared}/daily_run")) == folders and sorted(os.listdir(f"{folder}/export")) == written
+    totals = jobs.feed_stream_file_totals(spark, small_dir).collect()
+    assert jobs.feed_stream_file_totals(spark, small_dir).collect() == totals
+    assert len(os.listdir(f"{shared}/feed_stream_file_totals")) == 1
