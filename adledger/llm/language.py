@@ -39,15 +39,25 @@ def _present(text: str) -> np.ndarray:
     return np.flatnonzero(found)
 
 
-def _rows(texts: list[str]) -> np.ndarray:
-    """The presence vectors of ``texts``, each divided by the root of its count."""
-    out = np.zeros((len(texts), 1 << BITS), np.float32)
-    for i, text in enumerate(texts):
-        grams = _present(text)
+def _rows(found: list[np.ndarray]) -> np.ndarray:
+    """Presence vectors from the n-grams :func:`_present` in texts, each divided by the root of its count."""
+    out = np.zeros((len(found), 1 << BITS), np.float32)
+    for i, grams in enumerate(found):
         out[i, grams] = 1 / np.sqrt(max(1, len(grams)))
     return out
 
 
+def _kernel(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """The kernel values of all pairs, from blocks of texts, as whole vectors take much room."""
+    blocks = [slice(i, i + 128) for i in range(0, max(len(a), len(b)), 128)]
+    columns = []
+    for at in blocks:
+        if b[at]:
+            right = _rows(b[at]).T
+            columns.append(np.vstack([_rows(a[rows]) @ right for rows in blocks if a[rows]]))
+    return np.hstack(columns)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """For each n-gram its weight in each language's regression.
@@ -61,7 +71,9 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text and its share of all languages' scores."""
-        values = np.vstack([_rows(texts[i : i + 64]) @ self.weights for i in range(0, len(texts), 64)])
+        if not self.languages:
+            return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        values = np.vstack([_rows([*map(_present, texts[i : i + 64])]) @ self.weights for i in range(0, len(texts), 64)])
         sharp = np.exp(6 * (values - values.max(axis=1, keepdims=True)))
         best = values.argmax(axis=1)
         return np.array(self.languages, object)[best], 1 / sharp.sum(axis=1)
@@ -73,31 +85,36 @@ def fit_languages(docs: DataFrame, per_language: int = 400, landmarks_per_langua
     """Learn from at most ``per_language`` whole texts for each language.
 
     The texts are picked by a hash of their id. Rows without a language or
-    without a letter teach nothing. No such row at all is an error.
+    without a letter teach nothing. If no row is left, every language is unknown.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("_id").cast("string")), "_id")
-    rows = (
-        docs.select(F.col(id_column).alias("_id"), F.col(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
-        .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("_place", F.row_number().over(order))
-        .filter(F.col("_place") <= per_language)
-        .toPandas().sort_values(["lang", "_place"])
-    )
-    if rows.empty:
-        raise ValueError("no text with a language to learn from")
-    languages = tuple(sorted(rows["lang"].unique()))
-    x = _rows(list(rows["text"]))
-    landmarks = x[(rows["_place"] <= landmarks_per_language).to_numpy()]
-    between = (landmarks @ landmarks.T).astype(float)
-    values, vectors = np.linalg.eigh(between)
+    rows = docs.select(F.col(id_column).alias("_id"), F.col(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text")).filter(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Ids are ranked without their texts; rows that repeat an id and its language come back together.
+    picked = rows.select("_id", "lang").withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_language)
+    ids = picked.groupBy("_id", "lang").agg(F.min("_place").alias("_place"))
+
+    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(grams=[_present(text).astype(np.int32) for text in batch["text"]]).drop(columns="text")
+
+    some = rows.join(F.broadcast(ids), ["_id", "lang"]).select("lang", "_place", "text")
+    learned = some.mapInPandas(present, "lang string, _place int, grams array<int>").toArrow().to_pandas().sort_values(["lang", "_place"])
+    if learned.empty:
+        return LanguageModel((), np.zeros((1 << BITS, 0), np.float32))
+    languages = tuple(sorted(learned["lang"].unique()))
+    x = list(learned["grams"])
+    landmarks = list(learned.loc[learned["_place"] <= landmarks_per_language, "grams"])
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(float))
     solid = values > 1e-6 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    features = (x @ landmarks.T) @ whiten
-    target = (rows["lang"].to_numpy()[:, None] == np.array(languages, object)).astype(float)
+    features = _kernel(x, landmarks) @ whiten
+    target = (learned["lang"].to_numpy()[:, None] == np.array(languages, object)).astype(float)
     balance = 1 / target.sum(axis=0)[target.argmax(axis=1)]
-    left = (features * balance[:, None]).T @ features + ridge * np.eye(features.shape[1]) / len(rows)
-    solved = np.linalg.solve(left, (features * balance[:, None]).T @ target)
-    return LanguageModel(languages, (landmarks.T @ (whiten @ solved)).astype(np.float32))
+    left = (features * balance[:, None]).T @ features + ridge * np.eye(features.shape[1]) / len(learned)
+    solved = whiten @ np.linalg.solve(left, (features * balance[:, None]).T @ target)
+    weights = sum(_rows(landmarks[i : i + 128]).T @ solved[i : i + 128] for i in range(0, len(landmarks), 128))
+    return LanguageModel(languages, weights.astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -54,15 +54,21 @@ def share_budget(nodes: DataFrame, parents: Sequence[str], budget: Column) -> Da
 def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
                  total: Column, max_epochs: float) -> DataFrame:
     """The token budget of every leaf of the tree; ``supply`` has the levels and ``tokens``."""
+    def weight(level: str) -> Column:
+        own = weights.get(level, {})
+        if not own:
+            return F.lit(1.0)
+        known = F.create_map(*[F.lit(x) for pair in own.items() for x in pair])
+        return F.coalesce(F.try_element_at(known, F.col(level)), F.lit(float(own.get(OTHERS, 1.0)))).cast("double")
+
+    # What lies below a node of weight 0 can't be used, so it is no capacity of the nodes above either.
+    for level in levels:
+        supply = supply.filter(weight(level) > 0)
     budgets = None
     for depth, level in enumerate(levels):
         path = list(levels[: depth + 1])
-        own = weights.get(level, {})
-        known = F.create_map(*[F.lit(x) for pair in own.items() for x in pair]) if own else None
-        weight = F.coalesce(F.try_element_at(known, F.col(level)), F.lit(float(own.get(OTHERS, 1.0)))) if own else F.lit(1.0)
         nodes = supply.groupBy(*path).agg((F.sum("tokens") * F.lit(float(max_epochs))).alias("capacity"))
-        nodes = nodes.withColumn("weight", weight.cast("double")).withColumn("node", F.col(level))
-        nodes = nodes.filter("weight > 0 and capacity > 0")
+        nodes = nodes.withColumn("weight", weight(level)).withColumn("node", F.col(level)).filter("capacity > 0")
         if budgets is None:
             shared = share_budget(nodes.withColumn("_root", F.lit(0)), ["_root"], total)
         else:

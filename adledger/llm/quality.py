@@ -16,8 +16,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from adledger.llm.frames import text_of
+from adledger.llm.frames import settled, text_of
 
 LEVEL = 3
 DICTIONARY_BYTES = 112_640
@@ -45,6 +46,8 @@ class QualityModel:
         return (sizes[0] - sizes[1]) / np.maximum(1, [len(text) for text in texts])
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
+        if not self.good or not self.bad:
+            return np.full(len(texts), 0.5)
         return np.interp(self.differences(texts), self.differences_at, self.scores_at)
 
 
@@ -70,7 +73,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6_000, id_c
 
     The starts of half of them build the dictionaries, the whole texts of the other half set the curve. Labels
     other than 0 and 1 and labels without a document are ignored. Without
-    documents of both classes there is nothing to learn, which is an error.
+    documents of both classes there is nothing to learn: every text then scores 0.5.
     """
     label = F.col(label_column).cast("int").alias("label")
     pick = F.xxhash64(F.col(id_column).cast("string"))
@@ -81,24 +84,31 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6_000, id_c
         some = rows.filter(F.col("label") == value).orderBy("_pick", "_id").limit(per_class)
         sample = some if sample is None else sample.union(some)
     texts = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("text"))
-    # At most twice per_class rows, so they fit a broadcast and the driver.
-    found = texts.join(F.broadcast(sample), "_id").select("text", "label", "_pick", "_id").toPandas()
-    found = found.sort_values(["_pick", "_id"]).reset_index(drop=True)
-    if found["label"].nunique() < 2:
-        raise ValueError("the labelled documents hold only one class")
-    found["text"] = [text.encode("utf-8") for text in found["text"]]
-    first = found.groupby("label").cumcount() % 2 == 0
-    contents = []
-    for value in (1, 0):
-        texts_of_class = [t[:SAMPLE_BYTES] for t in found.loc[first & (found["label"] == value), "text"]]
-        contents.append(_dictionary(texts_of_class))
-    model = QualityModel(*contents, np.zeros(1), np.zeros(1))
-    rest = found[~first] if found.loc[~first, "label"].nunique() == 2 else found
-    return QualityModel(*contents, *_rising_curve(model.differences(list(rest["text"])), rest["label"].to_numpy(), share))
+    # At most twice per_class rows, so their ids fit a broadcast.
+    first = F.row_number().over(Window.partitionBy("label").orderBy("_pick", "_id")) % 2 == 1
+    labelled = settled(texts.join(F.broadcast(sample.withColumn("first", first)), "_id"), "quality_texts")
+    starts = labelled.filter("first").select("label", F.substring(F.encode("text", "utf-8"), 1, SAMPLE_BYTES).alias("start"), "_pick", "_id")
+    found = starts.orderBy("_pick", "_id").toArrow().to_pandas()
+    contents = [_dictionary(list(found.loc[found["label"] == value, "start"])) for value in (1, 0)]
+    model = QualityModel(*contents, np.array([-1.0, 1.0]), np.array([0.5, 0.5]))
+    if not all(contents):
+        return model
+
+    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "difference": model.differences([text.encode("utf-8") for text in batch["text"]])})
+
+    rest = labelled.filter("not first")
+    if rest.select("label").distinct().count() < 2:
+        rest = labelled
+    measured = rest.select("text", "label").mapInPandas(differ, "label int, difference double").toArrow()
+    return QualityModel(*contents, *_rising_curve(measured["difference"].to_numpy(), measured["label"].to_numpy(), share))
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary; from texts too few to train on, their plain content."""
+    """A trained dictionary; from texts too few to train on, their plain content, and nothing from none."""
+    if not texts:
+        return b""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts, level=LEVEL).as_bytes()
     except zstandard.ZstdError:

@@ -19,8 +19,7 @@ magnitude sparser than one that is fixed by position.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +34,7 @@ CORE = 200
 STEP = 25
 
 _PLACE = np.uint64(2**31 - 1)
+_FACTORS = np.random.default_rng(13).integers(0, 2**63, 2 * (STEP - 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,23 +114,44 @@ def bucket_rows(texts: list[bytes], windows: pd.DataFrame, length: int = LENGTH,
 def equal_windows(rows: pd.DataFrame, step: int = STEP) -> np.ndarray:
     """For each of ``rows`` and each distance before its origin, whether that window has an equal in its bucket."""
     side = step - 1
-    around = np.frombuffer(b"".join(rows["around"]), np.uint8).reshape(len(rows), 2 * side).astype(np.uint64)
-    before, after = [np.zeros(len(rows), np.uint64)], [np.zeros(len(rows), np.uint64)]
-    for i in range(side):
-        before.append(mixed(before[-1] * np.uint64(3) + around[:, i] + np.uint64(1)))
-        after.append(mixed(after[-1] * np.uint64(5) + around[:, side + i] + np.uint64(1)))
-    bucket = rows["bucket"].to_numpy().view(np.uint64)
+    around = np.frombuffer(b"".join(rows["around"]), np.uint8).reshape(len(rows), 2 * side)
+    bucket = mixed(rows["bucket"].to_numpy().view(np.uint64))
     near, far = rows["near"].to_numpy(), rows["far"].to_numpy()
     found = np.zeros((len(rows), step), bool)
+    # Sums of bytes times random factors: going a byte further back adds one byte before the core and takes one after it.
+    sums = np.zeros(len(rows), np.uint64)
+    for i in range(side):
+        sums += _FACTORS[side + i] * (around[:, side + i] + np.uint64(1))
     for back in range(step):
+        if back:
+            sums += _FACTORS[back - 1] * (around[:, back - 1] + np.uint64(1))
+            sums -= _FACTORS[2 * side - back] * (around[:, 2 * side - back] + np.uint64(1))
         part = np.flatnonzero((near <= back) & (back <= far))
-        keys = mixed(bucket[part] + mixed(before[back][part]) + after[side - back][part])
+        keys = mixed(bucket[part] + sums[part])
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         found[part[order], back] = np.concatenate([[False], same]) | np.concatenate([same, [False]])
     return found
 
 
+def whole_buckets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by bucket, regrouped so that no bucket is parted."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        if len(buckets) and held and buckets[0] != held[-1]["bucket"].iloc[-1]:
+            yield pd.concat(held)
+            held = []
+        if len(buckets) and buckets[0] != buckets[-1]:
+            cut = int(np.flatnonzero(buckets != buckets[-1])[-1]) + 1
+            yield pd.concat([*held, batch.iloc[:cut]])
+            held, batch = [], batch.iloc[cut:]
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield pd.concat(held)
+
+
 def _spans(found: np.ndarray, rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated starts, as first and last start."""
     edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -178,11 +199,10 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                 yield rows.assign(id=batch["id"].to_numpy()[start:end][rows["text"]]).drop(columns="text")
 
     kinds = "origin int, near int, far int, bucket long, around binary, open boolean, id long"
-    buckets = texts.join(by_text, "id").mapInPandas(spread, kinds).repartition("bucket")
+    buckets = texts.join(by_text, "id").mapInPandas(spread, kinds).repartition("bucket").sortWithinPartitions("bucket")
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"id": [], "bucket": []}, dtype="int64"), *batches])
-        if len(rows):
+        for rows in whole_buckets(batches):
             found = equal_windows(rows) & rows["open"].to_numpy(bool)[:, None]
             yield _spans(found, rows)
 

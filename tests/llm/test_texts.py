@@ -141,6 +141,43 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     assert sorted(r["count"] for r in again.groupBy("doc_id").count().collect()) == [2] * 500 + [3] * 500
 
 
+def test_what_lies_below_a_weight_of_zero_is_no_capacity(spark):
+    rows = [("a", "used", 100), ("a", "left out", 900), ("b", "used", 1000)]
+    docs = spark.createDataFrame(
+        [(1000 * i + j, d, s, "w") for i, (d, s, n) in enumerate(rows) for j in range(n)], "doc_id long, domain string, source string, text string")
+    levels = {"domain": F.col("domain"), "source": F.col("source")}
+    mixed = mixing.mix(docs, levels, {"source": {"left out": 0}}, total_tokens=1000, max_epochs=1.0)
+    assert {r.domain: r["count"] for r in mixed.groupBy("domain").count().collect()} == {"a": 100, "b": 900}
+
+
+def test_budgets_match_pouring_token_by_token(spark):
+    """A common level rises until the budget is spent, in steps so small that no formula is needed."""
+    draw = random.Random(6)
+    supply = [(d, s, draw.randint(1, 60)) for d in "abc" for s in "wxyz"[: draw.randint(1, 4)]]
+    weights = {"domain": {"a": 1.0, "b": 2.0, "c": 0.5}, "source": {"w": 3.0, "x": 1.0, "y": 0.5, "z": 0.0}}
+
+    def poured(nodes, budget):
+        nodes, got = {n: c for n, c in nodes.items() if c[0] > 0}, dict.fromkeys(nodes, 0.0)
+        for _ in range(20_000):
+            open_ = [n for n, (_, most) in nodes.items() if got[n] < most]
+            left = budget - sum(got.values())
+            if not open_ or left < 1e-6:
+                break
+            step = min(left, 0.05)
+            for n in open_:
+                got[n] = min(nodes[n][1], got[n] + step * nodes[n][0] / sum(nodes[m][0] for m in open_))
+        return got
+
+    table = spark.createDataFrame(supply, "domain string, source string, tokens long")
+    for budget in (40.0, 150.0, 1000.0):
+        found = {(r.domain, r.source): r.budget for r in mixing.leaf_budgets(table, ["domain", "source"], weights, F.lit(budget), 1.0).collect()}
+        usable = {d: {s: (weights["source"][s], n) for e, s, n in supply if e == d} for d in "abc"}
+        above = poured({d: (weights["domain"][d], sum(n for w, n in usable[d].values() if w)) for d in "abc"}, budget)
+        for d in "abc":
+            for s, want in poured(usable[d], above[d]).items():
+                assert abs(found.get((d, s), 0.0) - want) < 0.2
+
+
 def test_documents_without_a_listed_language_take_no_budget_from_the_others(spark):
     langs = ["en"] * 550 + ["de"] * 150 + ["fr"] * 150 + ["es"] * 150 + [None] * 16 + ["xx"] * 16
     docs = spark.createDataFrame([(i, lang, "web", "word") for i, lang in enumerate(langs)], "doc_id long, lang string, source string, text string")
@@ -179,6 +216,13 @@ def test_empty_tables_give_empty_results(spark):
     assert near_dedup.near_duplicates(none).count() == 0
     assert packing.pack_documents(none, packing.default_tokenizer()).count() == 0
     assert mixing.mix(none, {"source": F.col("id")}, {}).count() == 0
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality.fit_quality(none, no_labels)
+    assert quality.score_quality(none, model).count() == quality.keep_good(none, model).count() == 0
+    assert quality.score_quality(documents(spark, ["x"]), model).first().score == 0.5
+    languages = language.fit_languages(none.withColumn("lang", F.lit("en")))
+    assert language.identify_language(none, languages).count() == 0
+    assert language.identify_language(documents(spark, ["x"]), languages).first().lang_pred == "und"
 
 
 def test_components_extend_known_ones(spark):
