@@ -15,11 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.llm.frames import settled, text_of
+from adledger.llm.hashing import batches_of
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
@@ -105,14 +107,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encode(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at : at + 4 * length]
-                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<i4")) if keep_ids else row)
-            yield pd.DataFrame(rows, columns=[f.name for f in fields])
+            ids_of, texts = batch["id"].to_numpy(), list(batch["text"])
+            # Some hundred texts at a time, as ids take more room than text.
+            for first, last in batches_of(texts):
+                rows = []
+                for doc_id, text in zip(ids_of[first:last], texts[first:last], strict=True):
+                    ids = encode(text) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[at : at + 4 * length]
+                        row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                        rows.append((*row, np.frombuffer(part, "<i4")) if keep_ids else row)
+                yield pd.DataFrame(rows, columns=[f.name for f in fields])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
     return texts.mapInPandas(cut, T.StructType(fields))
@@ -172,18 +177,25 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, open_bins: int = 1024
     placed_type = T.StructType([*pieces.schema.fields, T.StructField("_bin", T.LongType()),
                                 T.StructField("_at", T.LongType()), T.StructField("_open", T.LongType())])
 
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         packer, base = BestFit(length, open_bins), TaskContext.get().partitionId() << 40
+        schema = None
         for batch in batches:
-            places = [packer.place(n) for n in batch["length"]]
-            yield batch.assign(_bin=[base + b for b, _ in places], _at=[at for _, at in places], _open=-1)
+            places = np.array([packer.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
+            own = [pa.array(places[:, 0] + base), pa.array(places[:, 1]), pa.array(np.full(len(places), -1))]
+            # Columns are added to the batch as it is, so ids aren't copied.
+            made = pa.RecordBatch.from_arrays([*batch.columns, *own], names=placed_type.names)
+            schema = made.schema
+            yield made
         left = packer.still_open()
-        ends = {name: pd.Series([None] * len(left), dtype=object) for name in placed_type.names}
-        yield pd.DataFrame(ends | {"_bin": [base + b for b in left], "_open": list(left.values())})
+        if left:
+            none = [pa.nulls(len(left), field.type) for field in schema]
+            none[-3], none[-1] = pa.array([base + b for b in left]), pa.array(list(left.values()))
+            yield pa.RecordBatch.from_arrays(none, names=placed_type.names)
 
-    placed = settled(pieces.mapInPandas(first, placed_type), "packing_bins")
+    placed = settled(pieces.mapInArrow(first, placed_type), "packing_bins")
 
     def second(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
         bins = bins.sort_values(["_open", "_bin"], ascending=False)
