@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import contextlib
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.sources.files import fresh_folder
 
 # Ids a broadcast join may hold: 8 MB of them.
 MOST_BROADCAST_IDS = 1_000_000
+# Rows that a task hands to Python at once.
+BATCH_ROWS = 1_000
+
+
+@contextlib.contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let tasks take few texts at a time, as some are very long, and leave the session as it was."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def settled(df: DataFrame, step: str) -> DataFrame:
@@ -18,7 +35,8 @@ def settled(df: DataFrame, step: str) -> DataFrame:
     lost executor costs a read, not a recomputation of everything before.
     """
     path = fresh_folder(df.sparkSession, step)
-    df.write.option("compression", "zstd").parquet(path)
+    with _small_batches(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from adledger.llm.frames import settled, small_side, text_of
 
+# Quotes count only after an equals sign.
+_ATTRIBUTES = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+    rf"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 # Elements that run to their end tag whatever they hold, or to the end of the page.
@@ -32,16 +34,21 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 # Elements that hold blocks; paragraphs and headings are blocks themselves.
 _CONTAINERS = frozenset("html body main article section div header footer nav aside form dialog menu fieldset figure details table ul ol dl".split())
 # Elements that are furniture wherever they are, and names that are outside of articles.
-_FURNITURE_TAGS = frozenset("nav footer aside form dialog menu fieldset".split())
+_FURNITURE_TAGS = frozenset("nav footer aside dialog menu".split())
+# A form with one of these in it is the frame of a whole page, not a form of its own.
+_PAGE_PARTS = re.compile(r"<(?:article|main|h1|nav|header|footer)[\s>]", re.IGNORECASE)
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:$|[\s_-]|\d)", re.IGNORECASE)
+# Names of these are furniture inside an article too; others only if several pages of the host have them.
+_NEVER_TEXT = re.compile(r"(?:^|[_-])(?:ads?|advert\w*|comments?|cookies?|disqus|newsletter|promo\w*|sharing|social|sponsor\w*)(?:$|[_-])", re.IGNORECASE)
 # Words that say where furniture is or what it is made of. Any other word, as in "related-work", makes it a topic.
 _PLACES = re.compile(
-    r"(?:area|article|bar|block|bottom|box|buttons?|container|content|entry|form|global|header|icons?|inner|items?|left|links?|list|main|outer|"
-    r"page|panel|posts?|primary|right|secondary|section|signup|site|top|wrap|wrapper|wp|\d+)?", re.IGNORECASE)
-_ARTICLE = re.compile(r"/(?:article|main)[./]")
+    r"(?:area|article|author|bar|block|body|bottom|box|buttons?|container|content|entry|form|global|header|icons?|inner|items?|left|links?|list|main|outer|"
+    r"page|panel|posts?|primary|right|secondary|section|signup|site|text|thread|top|wrap|wrapper|wp|\d+)?", re.IGNORECASE)
+_ARTICLE = re.compile(r".*?/(?:article|main)[./]")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _DIGITS = re.compile(r"\d+")
 _BLOCK_END = re.compile(r"\s+")
 
@@ -50,7 +57,7 @@ def _ends(page: str, tag: str) -> dict[int, int]:
     """Where each ``tag`` element that has an end tag of its own ends, by the end of its start tag."""
     ends: dict[int, int] = {}
     starts: list[int] = []
-    for found in re.finditer(rf"<(/?){tag}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", page, re.IGNORECASE):
+    for found in re.finditer(rf"<(/?){tag}(?=[\s/>]){_ATTRIBUTES}>", page, re.IGNORECASE):
         if not found[1]:
             if not found[0].endswith("/>") or tag != "svg":
                 starts.append(found.end())
@@ -59,21 +66,23 @@ def _ends(page: str, tag: str) -> dict[int, int]:
     return ends
 
 
-def _only_furniture(names: str) -> bool:
-    """Whether one of ``names`` is made of words for furniture and its place alone."""
-    return any(_FURNITURE.search(name) and all(_FURNITURE.fullmatch(part) or _PLACES.fullmatch(part) for part in re.split("[_-]", name))
+def _only_furniture(names: str, kind: re.Pattern = _FURNITURE) -> bool:
+    """Whether one of ``names`` is made of words for furniture, one of that ``kind``, and its place alone."""
+    return any(kind.search(name) and all(_FURNITURE.fullmatch(part) or _PLACES.fullmatch(part) for part in re.split("[_-]", name))
                for name in names.split())
 
 
-def page_blocks(page: str) -> list[tuple[str, str, bool, str | None]]:
+def page_blocks(page: str) -> list[tuple[str, str, bool, str | None, int | None]]:
     """The text blocks of a page in order, each with the path of containers around it.
 
     A path lists containers from the outside, like ``/page/body/div.post/``.
-    After path and text come whether the block is furniture, and the path of a
-    container in an article that is furniture by its name only. References are decoded and white
-    space is made single blanks. Unclosed and stray tags do no harm.
+    After path and text come whether the block is furniture, the path of a
+    container in an article that is furniture by its name only, and 1 for a
+    heading. References are decoded and white space is made single blanks.
+    Unclosed and stray tags do no harm.
     """
-    blocks: list[tuple[str, str, bool, str | None]] = []
+    blocks: list[tuple[str, str, bool, str | None, int | None]] = []
+    heading = False
     stack: list[tuple[str, str, bool, bool]] = []
     marked = re.search(r"<(?:article|main)[\s>]", page, re.IGNORECASE) is not None
     words: list[str] = []
@@ -85,7 +94,7 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, str | None]]:
         if text:
             named = next((i + 1 for i, container in enumerate(stack) if container[3]), 0)
             path, around = ("/page/" + "".join(container[1] + "/" for container in part) for part in (stack, stack[:named]))
-            blocks.append((path, text, any(container[2] for container in stack), around if named else None))
+            blocks.append((path, text, any(container[2] for container in stack), around if named else None, 1 if heading else None))
 
     at = 0
     while True:
@@ -113,6 +122,7 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, str | None]]:
                 words.append(" ")
             continue
         close_block()
+        heading = tag in _HEADINGS and not found[1]
         if tag not in _CONTAINERS:
             continue
         if found[1]:
@@ -123,10 +133,15 @@ def page_blocks(page: str) -> list[tuple[str, str, bool, str | None]]:
             names = " ".join("".join(n) for n in _NAMES.findall(found[3]))
             within = any(t in ("article", "main") for t, *_ in stack)
             furniture = tag in _FURNITURE_TAGS or (tag == "header" and not within)
+            if tag in ("form", "fieldset"):
+                if tag not in ends:
+                    ends[tag] = _ends(page, tag)
+                furniture = at in ends[tag] and not _PAGE_PARTS.search(page, at, ends[tag][at])
             named = tag not in ("html", "body", "main", "article") and (
                 bool(_FURNITURE.search(names)) if marked and not within else _only_furniture(names))
             name = _DIGITS.sub("#", ".".join([tag, *names.split()])).replace("/", "|")
-            stack.append((tag, name, furniture or (named and not within), named and within))
+            sure = named and (not within or _only_furniture(names, _NEVER_TEXT))
+            stack.append((tag, name, furniture or sure, named and within))
     close_block()
     return blocks
 
@@ -136,11 +151,23 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-def article_blocks(blocks: list[tuple], main_share: float = 0.6) -> list[tuple]:
-    """``blocks`` without furniture, and without what is outside ``article`` and ``main`` if these hold most of the text."""
+def article_blocks(blocks: list[tuple]) -> list[tuple]:
+    """``blocks`` without furniture, each heading with the place of the next other block.
+
+    If there is an ``article`` or ``main``, text outside counts only where it stands
+    in the containers around that, as a title and a lead do; text in containers of its own is a teaser.
+    """
     own = [block for block in blocks if not block[2]]
-    inside = [block for block in own if _ARTICLE.search(block[0])]
-    return inside if sum(len(b[1]) for b in inside) >= main_share * sum(len(b[1]) for b in own) else own
+    articles = {found[0] for block in own if (found := _ARTICLE.match(block[0]))}
+    if articles:
+        own = [block for block in own if _ARTICLE.match(block[0]) or any(path.startswith(block[0]) for path in articles)]
+    out, following = [], None
+    for place in range(len(own) - 1, -1, -1):
+        *rest, heading = own[place]
+        if not heading:
+            following = place
+        out.append((*rest, following if heading else None))
+    return out[::-1]
 
 
 def longest_block(blocks: list[tuple]) -> int:
@@ -177,7 +204,8 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     repeat an id are all kept. Other columns are ignored; an empty table gives an empty result.
     """
     block = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType()),
-                                      T.StructField("furniture", T.BooleanType()), T.StructField("named", T.StringType())]))
+                                      T.StructField("furniture", T.BooleanType()), T.StructField("named", T.StringType()),
+                                      T.StructField("leads", T.IntegerType())]))
     kinds = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
                           T.StructField("host", T.StringType()), T.StructField("longest", T.LongType()), T.StructField("blocks", block)])
 
@@ -190,9 +218,13 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     source = pages.select(F.col(id_column).cast("long").alias("page_id"), url.alias("url"), host_of(url).alias("host"), text_of(html_column).alias("html"))
     parsed = settled(source.mapInPandas(parse, kinds), "main_text_blocks")
     templates = small_side(settled(deduce_templates(parsed), "main_text_templates"), most_hosts)
-    slots = F.filter("blocks", lambda b: ~(
-        F.array_contains("constant", F.xxhash64(b["path"], b["text"]))
-        | (b["named"].isNotNull() & F.array_contains("constant", F.xxhash64(b["named"])))))
-    return parsed.join(templates, "host", "left").select(
+    constant = F.transform("blocks", lambda b: F.array_contains("constant", F.xxhash64(b["path"], b["text"])) | (
+        b["named"].isNotNull() & F.array_contains("constant", F.xxhash64(b["named"]))))
+    # Articles may share headings: one stays if what it leads to does.
+    stays = F.transform("blocks", lambda b, i: ~F.col("fixed")[i] | F.coalesce(~F.get("fixed", b["leads"]), F.lit(False)))
+    parsed = parsed.join(templates, "host", "left").withColumn("fixed", F.when(F.col("constant").isNotNull(), constant)).withColumn(
+        "stays", F.when(F.col("fixed").isNotNull(), stays))
+    slots = F.filter("blocks", lambda b, i: F.col("stays")[i])
+    return parsed.select(
         F.col("page_id").alias(id_column), F.col("url").alias(url_column),
         F.array_join(F.transform(F.when(F.col("constant").isNull(), F.col("blocks")).otherwise(slots), lambda b: b["text"]), "\n").alias("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adledger.llm.frames import settled, text_of
+from adledger.llm.frames import BATCH_ROWS, settled, text_of
 
 LEVEL = 3
 DICTIONARY_BYTES = 112_640
@@ -134,7 +134,8 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text
     """The documents with a score of at least ``threshold``, with all their columns."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(text or "").encode("utf-8") for text in batch.column(text_column).to_pylist()]
-            yield batch.filter(pa.array(model.scores(texts) >= threshold))
+            for part in (batch.slice(at, BATCH_ROWS) for at in range(0, len(batch), BATCH_ROWS)):
+                texts = [(text or "").encode("utf-8") for text in part.column(text_column).to_pylist()]
+                yield part.filter(pa.array(model.scores(texts) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)

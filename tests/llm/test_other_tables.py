@@ -81,6 +81,36 @@ def test_unclosed_elements_take_no_text_with_them():
     assert texts("<p>one<script>no<p>no") == ["one"]
 
 
+def _text(spark, *pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row["text"] for row in got.orderBy("page_id").collect()]
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<article><h1>{0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Beat {0} times</p><h2>Follow us</h2><p>On all channels</p></article>"
+    names = ["one", "two", "three", "four", "five"]
+    assert _text(spark, *map(page.format, names)) == [f"{n}\nIngredients\n{n} eggs\nMethod\nBeat {n} times" for n in names]
+
+
+def test_a_page_within_a_form_and_an_apostrophe_lose_nothing(spark):
+    form = "<body><form id=frame><h1>Title</h1><p>Text <a title=it's>and link</a></p><form><p>Sign up</p></form></form><p>it's over</p>"
+    assert _text(spark, form)[0].startswith("Title\nText and link")
+    assert _text(spark, "<h1>A</h1><form class=x><p>Your mail</p><input></form><p title=it's>B</p><p>it's C</p>") == ["A\nB\nit's C"]
+
+
+def test_comments_and_adverts_go_without_other_pages(spark):
+    inside = "<article><p>Text</p><section id=comments><p>First!</p></section><div class=advert>Buy</div><section id=search><p>Searching</p></section></article>"
+    assert _text(spark, inside) == ["Text\nSearching"]
+    assert _text(spark, "<div><p>Text</p><div class=comment-body>First!</div></div>") == ["Text"]
+
+
+def test_titles_beside_an_article_stay_and_teasers_go(spark):
+    around = "<body><div><h1>Title</h1><p>Lead</p><article>{}</article></div><div class=more><h3>Other</h3><p>Teaser text that is long</p></div>"
+    assert _text(spark, around.format("<p>" + "word " * 200 + "</p>")) == ["Title\nLead\n" + ("word " * 200).strip()]
+    assert _text(spark, around.format("<p>Short</p>")) == ["Title\nLead\nShort"]
+
+
 def test_top_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = np.vstack([draw.normal(size=(300, 8)), np.tile(draw.normal(size=8), (80, 1)), np.zeros((3, 8))])
