@@ -9,18 +9,38 @@ wrote. Run dates and thresholds are arguments; nothing reads the clock.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions.expressions import as_date, refuse_unreadable_estimates
-from adledger.plans import backfill, enrich, export, feed, forecast, insights, ledger, promotion, report, run, schedule
+from adledger.plans import (
+    audit,
+    backfill,
+    enrich,
+    export,
+    feed,
+    flights,
+    forecast,
+    insights,
+    ledger,
+    promotion,
+    register_refresh as refresh,
+    repair,
+    report,
+    run,
+    schedule,
+    shifts,
+    spellings,
+)
 from adledger.schemas import TABLES
 from adledger.sources import workbooks
 from adledger.sources.csv_tables import read_csv_table
 from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, input_state, lasting_folder, shared_root, write_csv, write_snapshot
 from adledger.sources.keyed import buckets_of
 from adledger.sources.tables import Inputs, table_path
-from adledger.streaming import feed_stream
+from adledger.streaming import feed_stream, reading_match
 from adledger.streaming.feed_stream import StreamPaths
 
 AS_OF = "2024-06-28"
@@ -275,6 +295,20 @@ def project_register_landing(spark: SparkSession, root: str, out: str | None = N
     return spark.read.schema(named.schema).parquet(path)
 
 
+def register_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Put the workbooks' edition of the project register into use; returns what it changes, per project.
+
+    The new register is a version of its own under ``out``, current once it is whole. The old one stays as it is.
+    """
+    inputs = Inputs(spark, root)
+    books = input_state(spark.read.parquet(table_path(root, "register_workbooks")))
+    version = f"{out or lasting_folder(spark, 'register_refresh', root)}/run={hashlib.sha256(repr(books).encode()).hexdigest()[:16]}"
+    promotion.put_in_use(spark, version, lambda: write_snapshot(
+        refresh.next_register(project_register_landing(spark, root)), f"{version}/table"))
+    register = spark.read.schema(TABLES["project_register"]).parquet(f"{version}/table")
+    return refresh.register_changes(inputs.project_register, register, inputs.ledger)
+
+
 def _report_rows(spark: SparkSession, root: str, as_of, since, threshold) -> DataFrame:
     plan = _plan(spark, root, as_of, since, threshold)
     return report.project_report(plan.active_ledger("replace"), plan.active)
@@ -299,6 +333,11 @@ def project_report_totals(spark: SparkSession, root: str, as_of=AS_OF, since=SIN
     return report.project_report_totals(_report_rows(spark, root, as_of, since, threshold))
 
 
+def report_rollup(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE, threshold=THRESHOLD) -> DataFrame:
+    """The daily report's figures by project, media label and month, with all subtotals."""
+    return report.report_rollup(_report_rows(spark, root, as_of, since, threshold))
+
+
 def project_monthly_spend(spark: SparkSession, root: str, as_of=AS_OF, since=SINCE,
                           threshold=THRESHOLD) -> DataFrame:
     """Monthly spend per project after the day's append and restatement."""
@@ -479,6 +518,44 @@ def project_cost_drift(spark: SparkSession, root: str, threshold=THRESHOLD) -> D
     return insights.project_cost_drift(schedule.schedule_by_key(plan.schedule), restated)
 
 
+def flight_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per booking flight: delivery on its days, the free delivery after them, and its cost."""
+    landed = _landed_schedule(spark, root)
+    return flights.flight_returns(Inputs(spark, root).ledger, schedule.booking_flights(landed), schedule.schedule_by_key(landed))
+
+
+def slot_level_shifts(spark: SparkSession, root: str, since=SINCE) -> DataFrame:
+    """The days on which a slot's delivery settles on a new level."""
+    return shifts.slot_level_shifts(Inputs(spark, root).ledger, since)
+
+
+def audit_sample(spark: SparkSession, root: str, size: int = 200, seed: int = 0) -> DataFrame:
+    """Ledger rows drawn for an audit, each with a chance in proportion to its cost."""
+    rows = audit.audit_sample(Inputs(spark, root).ledger, size, seed)
+    names = ("dt", "stat_dt", "project_id", "slot_id", "media_type", "resource_class", "planned_cost", "actual_cost", "impressions", "clicks")
+    return rows.select(*names, "probability")
+
+
+def media_spelling_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Rare spellings of media types with the frequent one that was probably meant."""
+    return spellings.media_spelling_fixes(media_labels(spark, root))
+
+
+def ledger_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The ledger with one row per slot-day and the numbers sent last.
+
+    All rows are written at once under ``out``: those that stay, which are
+    returned, and in ``kept=false`` those dropped, for review.
+    """
+    inputs = Inputs(spark, root)
+    rows = repair.repair_ledger(land_ledger(spark, root), inputs.delivery_feed)
+    path = out or lasting_folder(spark, "ledger_repair", input_state(inputs.ledger), input_state(inputs.delivery_feed))
+    if files_under(inputs.ledger, path):
+        raise ValueError("the repaired ledger must not be written over the input ledger")
+    write_snapshot(rows, path, ["kept"])
+    return spark.read.schema(rows.schema).parquet(path).where("kept").drop("kept")
+
+
 # --- Streams ----------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, root: str, table: str, job: str, out: str | None) -> tuple[DataFrame, StreamPaths]:
@@ -517,3 +594,11 @@ def third_party_arrivals_daily(spark: SparkSession, root: str, out: str | None =
     source, paths = _stream_source(spark, root, "third_party_counts", "third_party_arrivals", out)
     feed_stream.start_third_party_arrivals(source, paths)
     return feed_stream.read_third_party_arrivals(spark, paths)
+
+
+def live_reading_match(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Feed lines matched to third-party readings as both arrive, and lines that nobody measured in time."""
+    feed, paths = _stream_source(spark, root, "delivery_feed", "live_reading_match", out)
+    readings, _ = _stream_source(spark, root, "third_party_counts", "live_reading_match", out)
+    reading_match.start_reading_match(feed, readings, paths)
+    return reading_match.read_reading_match(spark, paths)

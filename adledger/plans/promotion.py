@@ -20,6 +20,14 @@ from adledger.sources.keyed import read_keyed, write_keyed
 _MARKER = "_CURRENT"
 
 
+def put_in_use(spark: SparkSession, version: str, write: Callable[[], None]) -> None:
+    """Have ``write`` fill the folder ``version``, then mark it as current; a finished one is only marked again."""
+    marker, files = hadoop_path(spark, f"{version}/{_MARKER}")
+    if not files.exists(marker):
+        write()
+    files.create(marker, True).close()
+
+
 def promote(new_ledger: Callable[[], DataFrame], folder: str, as_of: _dt.date, name: str, spark: SparkSession) -> DataFrame:
     """Write the ledger of ``as_of`` under ``folder``, make it current and return it as written.
 
@@ -28,10 +36,7 @@ def promote(new_ledger: Callable[[], DataFrame], folder: str, as_of: _dt.date, n
     and ``new_ledger`` isn't called.
     """
     version = f"{folder.rstrip('/')}/as_of={as_of.isoformat()}/run={name}"
-    marker, files = hadoop_path(spark, f"{version}/{_MARKER}")
-    if not files.exists(marker):
-        write_keyed(new_ledger().select(*LEDGER_COLUMNS), version, KEY)
-    files.create(marker, True).close()
+    put_in_use(spark, version, lambda: write_keyed(new_ledger().select(*LEDGER_COLUMNS), version, KEY))
     return read_keyed(spark, version, KEY)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.expressions import report_label
+from adledger.functions.expressions import month_start, report_label
 from adledger.schemas import ACTIVE_STATUSES, LEDGER_COLUMNS
 
 
@@ -70,3 +70,22 @@ def project_report_totals(report: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in ["impressions", "clicks", "agency_impressions",
                                        "media_impressions", "planned_cost", "actual_cost"]],
     )
+
+
+def report_rollup(report: DataFrame) -> DataFrame:
+    """The report's figures for every combination of project, media label and month, and all subtotals.
+
+    ``level`` names the columns a row is grouped by, which tells a subtotal
+    from a group whose value is null. A slot counts once in each group. An empty report gives no rows.
+    """
+    levels = ["project_id", "media_type", "month"]
+    # One row for each slot first: what is then copied to eight levels no longer grows with the days.
+    by_slot = report.withColumn("month", month_start("dt")).groupBy(*levels, "slot_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in ("impressions", "clicks", "planned_cost", "actual_cost")])
+    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    return by_slot.cube(*levels).agg(
+        named.alias("level"), F.sum("rows").alias("rows"), F.count_distinct("slot_id").alias("slots"),
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks")],
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("planned_cost", "actual_cost")],
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *levels, "rows", "slots",
+             "impressions", "clicks", "planned_cost", "actual_cost")
