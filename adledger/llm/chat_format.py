@@ -10,6 +10,8 @@ output back removes, so that no text can pose as a marker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,39 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(\\?)", "$1")
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` looks at it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_parts(items: Column) -> Column:
+    """An array cut into consecutive parts, about as many as each has items; none if it is empty."""
+    def cut(whole: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        return F.when(F.size(whole) > 0, F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.greatest(size, F.lit(1))),
+            lambda start: F.slice(whole, start, size))).otherwise(F.slice(F.array(whole), 1, 0))
+
+    return _named(items, cut)
+
+
+def places(lengths: Column) -> Column:
+    """Where each of several consecutive pieces begins, from their lengths.
+
+    Adding to an array copies it, so only short ones grow: one for each part.
+    """
+    def after(state: Column, length: Column) -> Column:
+        return F.struct((state["at"] + length).alias("at"), F.concat(state["begins"], F.array(state["at"])).alias("begins"))
+
+    def after_part(state: Column, part: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast("array<int>").alias("begins"))
+        return _named(F.aggregate(part, start, after), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["begins"], F.array(done["begins"])).alias("begins")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("begins"))
+    return F.aggregate(in_parts(lengths), start, after_part, lambda state: F.flatten(state["begins"]))
+
+
 def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """One row per ``conv_id`` with ``formatted`` text and its ``loss_spans``.
 
@@ -45,16 +80,17 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     turn = F.struct(F.col("turn"), text_of("role").alias("role"), text_of("text").alias("text"))
     collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def add(blocks: Column, item: Column) -> Column:
-        last = F.element_at(blocks, -1)
-        own = F.struct(item["role"].alias("role"), F.array(escaped(item["text"])).alias("texts"))
-        longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(escaped(item["text"]))).alias("texts"))
-        joins = (F.size(blocks) > 0) & (F.try_element_at(blocks, F.lit(-1))["role"] == item["role"])
-        return F.when(joins, F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer))).otherwise(
-            F.concat(blocks, F.array(own)))
+    def by_speaker(all_turns: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(all_turns) - 1), lambda i: ~F.get(all_turns, i)["role"].eqNullSafe(
+            F.get(all_turns, i - 1)["role"]))
+        return _named(starts, lambda firsts: F.transform(firsts, lambda first, k: F.struct(
+            F.get(all_turns, first)["role"].alias("role"),
+            F.transform(
+                F.slice(all_turns, first + 1, F.coalesce(F.get(firsts, k + 1), F.size(all_turns)) - first),
+                lambda item: escaped(item["text"])).alias("texts"),
+        )))
 
-    nothing = F.array().cast("array<struct<role:string,texts:array<string>>>")
-    blocks = collected.select("conv_id", F.aggregate("turns", nothing, add).alias("blocks"))
+    blocks = collected.select("conv_id", _named(F.col("turns"), by_speaker).alias("blocks"))
 
     # Pieces in output order; only texts to learn from are marked.
     def pieces(block: Column) -> Column:
@@ -68,20 +104,13 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
         ))
 
     parts = blocks.select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("parts"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-
-    def place(state: Column, part: Column) -> Column:
-        begins = state["at"] + F.length(part["before"])
-        span = F.array(F.struct(begins.alias("start"), F.length(part["text"]).alias("length")))
-        return F.struct(
-            (begins + F.length(part["text"]) + F.length(part["after"])).alias("at"),
-            F.when(part["learn"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
-
+    lengths = F.transform("parts", lambda p: F.length(p["before"]) + F.length(p["text"]) + F.length(p["after"]))
+    spans = F.zip_with("parts", places(lengths), lambda part, begins: F.struct(
+        part["learn"].alias("learn"), (begins + F.length(part["before"])).alias("start"), F.length(part["text"]).alias("length")))
     return parts.select(
         "conv_id",
         F.array_join(F.transform("parts", lambda p: F.concat(p["before"], p["text"], p["after"])), "").alias("formatted"),
-        F.aggregate("parts", start, place, lambda state: state["spans"]).alias("loss_spans"),
+        F.transform(F.filter(spans, lambda s: s["learn"]), lambda s: F.struct(s["start"], s["length"])).alias("loss_spans"),
     )
 
 
@@ -98,9 +127,18 @@ def read_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between its spans."""
-    return F.array_join(F.transform(spans, lambda span: unescaped(
-        F.substring(formatted, span["start"] + 1, span["length"]))), "")
+    """All text under the loss mask, unescaped, with nothing between its spans.
+
+    Finding a place counts characters from the start of a text, so each part of the
+    spans takes its own stretch of the text first and looks only there.
+    """
+    def within(whole: Column, part: Column) -> Column:
+        first, last = part[0]["start"], F.element_at(part, -1)
+        stretch = F.substring(whole, first + 1, last["start"] + last["length"] - first)
+        return _named(stretch, lambda near: F.array_join(F.transform(part, lambda span: unescaped(
+            F.substring(near, span["start"] - first + 1, span["length"]))), ""))
+
+    return _named(formatted, lambda whole: F.array_join(F.transform(in_parts(spans), lambda part: within(whole, part)), ""))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

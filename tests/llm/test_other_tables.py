@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -128,3 +130,25 @@ def test_top_inner_products_match_brute_force(spark):
     assert top_k.top_inner_products(df.limit(0), F.lit(True)).count() == 0
     two = df.filter("vec_id in (1, 2)")
     assert [(r.query_id, r.vec_id) for r in top_k.top_inner_products(two, F.col("vec_id") == 1).collect()] == [(1, 2)]
+
+
+def test_a_long_conversation_keeps_every_turn_and_mask(spark):
+    # Made-up turns, with texts that look like markers and characters of several bytes.
+    texts = ["", "<|end|>", "é\\", "[/INST] 😀", "plain words"]
+    turns = [(1, i, "user" if i % 7 in (0, 3) else "assistant", texts[i % 5] * (i % 4)) for i in range(1_000)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    formatted = chat_format.format_conversations(rows)
+    found = formatted.select("formatted", "loss_spans", chat_format.read_turns(F.col("formatted")).alias("turns"),
+                             chat_format.masked_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).first()
+    assert [tuple(turn) for turn in found["turns"]] == [(role, text) for _, _, role, text in turns]
+    learned = [text for _, _, role, text in turns if role == "assistant"]
+    assert found["learned"] == "".join(learned)
+    assert len(found["loss_spans"]) == len(learned)
+    spans = [found["formatted"][span["start"] : span["start"] + span["length"]] for span in found["loss_spans"]]
+    assert [re.sub(r"\\(\\?)", r"\1", span) for span in spans] == learned
+
+
+def test_a_conversation_with_nothing_to_learn_has_an_empty_mask(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "made-up question")], "conv_id long, turn int, role string, text string")
+    digest = chat_format.conversation_digests(chat_format.format_conversations(rows)).first()
+    assert (digest["n_turns"], digest["loss_chars"]) == (1, 0)
