@@ -40,7 +40,7 @@ from adledger.sources.csv_tables import read_csv_table
 from adledger.sources.files import DEFAULT_ENCODING, files_under, fresh_folder, input_state, lasting_folder, shared_root, write_csv, write_snapshot
 from adledger.sources.keyed import buckets_of
 from adledger.sources.tables import Inputs, table_path
-from adledger.streaming import feed_stream, reading_match
+from adledger.streaming import delivery_alarms, feed_stream, reading_match
 from adledger.streaming.feed_stream import StreamPaths
 
 AS_OF = "2024-06-28"
@@ -399,6 +399,12 @@ def booked_delivery_forecast(spark: SparkSession, root: str, cutoff="2024-06-19"
     return forecast.booked_delivery_forecast(booked, Inputs(spark, root).ledger, cutoff)
 
 
+def expected_readings(spark: SparkSession, root: str, cutoff="2024-06-14") -> DataFrame:
+    """Agency impressions received for the two weeks up to ``cutoff``, and what they will come to."""
+    i = Inputs(spark, root)
+    return forecast.expected_readings(i.third_party_counts, i.ledger, cutoff)
+
+
 def replay_daily_runs(spark: SparkSession, root: str, first="2024-06-25", last="2024-06-30",
                       since=SINCE, threshold=THRESHOLD, out: str | None = None) -> DataFrame:
     """Catch up several run dates in turn, each on the previous step's snapshot."""
@@ -602,3 +608,14 @@ def live_reading_match(spark: SparkSession, root: str, out: str | None = None) -
     readings, _ = _stream_source(spark, root, "third_party_counts", "live_reading_match", out)
     reading_match.start_reading_match(feed, readings, paths)
     return reading_match.read_reading_match(spark, paths)
+
+
+def missed_delivery_alarms(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Booked slots whose day hadn't been delivered by noon of the next day, raised as the feed streams in."""
+    i = Inputs(spark, root)
+    tables = (i.delivery_feed, i.schedule_history, i.schedule_current)
+    source, paths = _stream_source(
+        spark, root, "delivery_feed", "missed_delivery_alarms",
+        out or lasting_folder(spark, "missed_delivery_alarms", *map(input_state, tables)))
+    delivery_alarms.start_delivery_alarms(source, schedule.schedule_by_key(_landed_schedule(spark, root)), paths)
+    return delivery_alarms.read_delivery_alarms(spark, paths)

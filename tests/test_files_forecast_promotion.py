@@ -10,7 +10,7 @@ import pytest
 from support import assert_same_rows
 
 from adledger import jobs
-from adledger.plans.forecast import booked_delivery_forecast
+from adledger.plans.forecast import booked_delivery_forecast, expected_readings
 from adledger.plans.ledger import restate_keyed_ledger, restate_ledger
 from adledger.plans.promotion import current_ledger, ledger_changes, promote
 from adledger.plans.run import DailyPlan
@@ -139,3 +139,24 @@ def test_reruns_without_a_folder_find_the_one_they_began(spark, small_dir):
     totals = jobs.feed_stream_file_totals(spark, small_dir).collect()
     assert jobs.feed_stream_file_totals(spark, small_dir).collect() == totals
     assert len(os.listdir(f"{shared}/feed_stream_file_totals")) == 1
+
+
+def test_expected_readings_add_what_usually_comes_later(spark):
+    cutoff = D(2024, 3, 31)
+
+    def day(age):
+        return cutoff - dt.timedelta(days=age)
+
+    # Half of each old day's counts came after a day, half after three; the agency counts a tenth of delivery.
+    old = [(day(age), 1, 50, dt.datetime.combine(day(age - delay), dt.time(9))) for age in (30, 40) for delay in (1, 3)]
+    new = [(day(2), 1, 70, dt.datetime.combine(day(1), dt.time(9))), (day(2), 1, 999, dt.datetime.combine(day(-1), dt.time(0))),
+           (day(5), 2, None, dt.datetime.combine(day(4), dt.time(9))), (day(2), None, 9, dt.datetime.combine(day(1), dt.time(9)))]
+    readings = spark.createDataFrame(old + new, "dt date, project_id long, agency_impressions long, received_at timestamp_ntz")
+    ledger = spark.createDataFrame(
+        [(day(30), 1, 1000), (day(40), 1, 1000), (day(0), 1, 500), (day(2), 1, 2000), (day(-1), 1, 9999), (day(14), 1, 5), (day(1), 3, None)],
+        "dt date, project_id long, impressions long")
+    rows = {(r.dt, r.project_id): (r.received_impressions, r.expected_impressions) for r in expected_readings(readings, ledger, "2024-03-31").collect()}
+    assert rows == {(day(0), 1): (0, 50.0), (day(2), 1): (70, 170.0), (day(5), 2): (0, 0.0), (day(1), 3): (0, 0.0)}
+    without_history = expected_readings(readings.where("dt > '2024-03-20'"), ledger.where("dt > '2024-03-20'"), "2024-03-31")
+    assert without_history.where("expected_impressions <> received_impressions or expected_impressions is null").count() == 0
+    assert expected_readings(readings.limit(0), ledger.limit(0), "2024-03-31").count() == 0
