@@ -10,6 +10,7 @@ wrote. Run dates and thresholds are arguments; nothing reads the clock.
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from adledger.functions.expressions import as_date, refuse_unreadable_estimates
 from adledger.plans import (
     audit,
     backfill,
+    budget,
     enrich,
     export,
     feed,
@@ -399,6 +401,11 @@ def booked_delivery_forecast(spark: SparkSession, root: str, cutoff="2024-06-19"
     return forecast.booked_delivery_forecast(booked, Inputs(spark, root).ledger, cutoff)
 
 
+def budget_cut_plan(spark: SparkSession, root: str, as_of=AS_OF, cut="0.2") -> DataFrame:
+    """Which bookings after ``as_of`` stay when every project loses the part ``cut`` of its remaining budget."""
+    return budget.budget_cut_plan(schedule.schedule_by_key(_landed_schedule(spark, root)), as_of, Decimal(cut))
+
+
 def expected_readings(spark: SparkSession, root: str, cutoff="2024-06-14") -> DataFrame:
     """Agency impressions received for the two weeks up to ``cutoff``, and what they will come to."""
     i = Inputs(spark, root)
