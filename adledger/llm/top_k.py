@@ -22,6 +22,8 @@ from adledger.llm.frames import settled
 
 # Products of whole numbers are exact in floating point up to here.
 _EXACT = 2**53
+# Cells there are at least and at most, and how many rows one should hold between these bounds.
+FEWEST_CELLS, MOST_CELLS, CELL_ROWS = 48, 512, 20_000
 
 
 def whole_components(vector: Column, scale: int = 256) -> Column:
@@ -51,7 +53,28 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, squares))
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 48, block: int = 4096,
+def search_plan(asked: pd.DataFrame, size: pd.DataFrame, near: pd.DataFrame, between: np.ndarray, k: int, block: int, slack: float) -> pd.DataFrame:
+    """Which cells the queries of each region must search, and how each cell is dealt out.
+
+    ``asked`` has a region's ``reach`` and number of queries (``asks``), ``size``
+    a cell's ``rows`` and ``radius``, ``near`` the smallest distances (``away``)
+    within each cell, ``between`` the distances of all pivots. A cell is split
+    into ``blocks`` of its rows and ``shares`` of the queries that need it.
+    Its rows are copied once a share, so queries elsewhere cost it nothing.
+    """
+    found = []
+    for region, reach, asks in zip(asked["region"], asked["reach"], asked["asks"], strict=True):
+        far = np.sort(between[region, near["cell"]] + near["away"].to_numpy() + reach)
+        bound = far[k] if len(far) > k else np.inf
+        needed = size[between[region, size["cell"]] - reach - size["radius"].to_numpy() <= bound + slack]
+        found.append(needed.assign(region=region, asks=asks))
+    plan = pd.concat(found)
+    plan["blocks"] = -(-plan["rows"] // block)
+    plan["shares"] = -(-plan.groupby("cell")["asks"].transform("sum") // (4 * block))
+    return plan[["region", "cell", "blocks", "shares"]].astype(int)
+
+
+def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int | None = None, block: int = 4096,
                        id_column: str = "vec_id", vector_column: str = "vector") -> DataFrame:
     """For each query row its ``k`` highest inner products with other rows.
 
@@ -60,7 +83,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     fewer than ``k`` other rows gets them all. A query is never its own
     neighbour, nor is a row with the same id. Null vectors take no part;
     shorter vectors count as filled with zeros. An empty table gives an empty
-    result. Pivots are a bounded sample of the rows, summaries one row for
+    result. Pivots are a bounded sample of the rows, by default one for every
+    20,000 rows, but 48 at least and 512 at most; summaries have a few rows for
     each pivot, and no task compares more than ``block`` rows at a time.
     """
     spark = vectors.sparkSession
@@ -69,9 +93,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("query"))
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    shape = rows.agg(F.max(F.size("vector")).alias("width"), F.max(square).alias("square")).first()
+    shape = rows.agg(F.max(F.size("vector")).alias("width"), F.max(square).alias("square"), F.count(F.lit(1)).alias("rows")).first()
     width, longest = shape["width"] or 0, float(shape["square"] or 0) ** 0.5
     exact = longest**2 < _EXACT
+    pivots = pivots or min(MOST_CELLS, max(FEWEST_CELLS, shape["rows"] // CELL_ROWS))
     sample = rows.orderBy(F.xxhash64("id", "vector")).limit(pivots).select("vector").toPandas()
     centres = np.unique(_lifted(_matrix(sample["vector"], width), longest), axis=0) if len(sample) else np.zeros((1, width + 1))
 
@@ -90,30 +115,22 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     near = cells.select("cell", "away").withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k + 1).toPandas()
     size = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.max("away").alias("radius")).toPandas()
     asked = cells.filter("query").groupBy("region").agg(F.max("reach").alias("reach"), F.count(F.lit(1)).alias("asks")).toPandas()
-    between = _distances(centres, centres)
-    slack = 1e-6 * (1 + longest)
-    needs = []
-    for region, reach in zip(asked["region"], asked["reach"], strict=True):
-        far = np.sort(between[region, near["cell"]] + near["away"].to_numpy() + reach)
-        bound = far[k] if len(far) > k else np.inf
-        for cell, count, radius in zip(size["cell"], size["rows"], size["radius"], strict=True):
-            if between[region, cell] - reach - radius <= bound + slack:
-                needs.append((int(region), int(cell), int(-(-count // block))))
-    if not needs:
+    if asked.empty:
         return spark.createDataFrame([], f"query_id long, rank int, `{id_column}` long, score long")
+    needs = search_plan(asked, size, near, _distances(centres, centres), k, block, slack=1e-6 * (1 + longest))
 
     # A large cell is searched in blocks of rows, and many queries in shares.
-    plan = F.broadcast(spark.createDataFrame(needs, "region int, cell int, blocks int"))
-    blocks = F.broadcast(spark.createDataFrame(sorted({n[1:] for n in needs}), "cell int, blocks int"))
+    dealt = needs[["cell", "blocks", "shares"]].drop_duplicates()
+    plan = F.broadcast(spark.createDataFrame(list(needs.itertuples(index=False, name=None)), "region int, cell int, blocks int, shares int"))
+    parts = F.broadcast(spark.createDataFrame(list(dealt.itertuples(index=False, name=None)), "cell int, blocks int, shares int"))
     group = ["cell", "block", "share"]
     columns = [*group, "id", "vector"]
-    shares = -(-int(asked["asks"].sum()) // (4 * block))
-    data = cells.join(blocks, "cell").select(
+    data = cells.join(parts, "cell").select(
         "cell", F.pmod(F.xxhash64("id", "vector"), "blocks").cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "id", "vector")
+        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "id", "vector")
     queries = cells.filter("query").drop("cell").join(plan, "region").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int").alias("share"), "id", "vector")
+        F.pmod(F.xxhash64("id"), "shares").cast("int").alias("share"), "id", "vector")
 
     def search(asks: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         held = held.sort_values("id", kind="stable")

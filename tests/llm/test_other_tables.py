@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from adledger.llm import chat_format, main_text, top_k
@@ -132,6 +133,26 @@ def test_top_inner_products_match_brute_force(spark):
     assert [(r.query_id, r.vec_id) for r in top_k.top_inner_products(two, F.col("vec_id") == 1).collect()] == [(1, 2)]
 
 
+def test_a_cell_is_copied_only_for_queries_that_need_it():
+    # Two close cells and one far away; most queries lie by the far one.
+    between = np.array([[0.0, 1, 90], [1, 0, 90], [90, 90, 0]])
+    asked = pd.DataFrame({"region": [0, 2], "reach": [1.0, 1.0], "asks": [50, 4_000]})
+    size = pd.DataFrame({"cell": [0, 1, 2], "rows": [250, 100, 101], "radius": [2.0, 2.0, 2.0]})
+    near = pd.DataFrame({"cell": np.repeat([0, 1, 2], 3), "away": [0.0, 0.5, 1.0] * 3})
+    plan = top_k.search_plan(asked, size, near, between, k=2, block=100, slack=0.0)
+    assert sorted(plan.itertuples(index=False, name=None)) == [(0, 0, 3, 1), (0, 1, 1, 1), (2, 2, 2, 10)]
+
+
+def test_top_inner_products_in_many_shares(spark):
+    draw = np.random.default_rng(6).integers(-99, 99, (400, 5))
+    df = spark.createDataFrame([(i, [int(x) for x in v]) for i, v in enumerate(draw)], "vec_id long, vector array<long>")
+    got = top_k.top_inner_products(df, F.lit(True), k=3, pivots=5, block=16).collect()
+    scores = draw @ draw.T
+    expected = [(q, rank + 1, i, -s) for q in range(400)
+                for rank, (s, i) in enumerate(sorted((-int(scores[q, i]), i) for i in range(400) if i != q)[:3])]
+    assert sorted(tuple(r) for r in got) == expected
+
+
 def test_a_long_conversation_keeps_every_turn_and_mask(spark):
     # Made-up turns, with texts that look like markers and characters of several bytes.
     texts = ["", "<|end|>", "é\\", "[/INST] 😀", "plain words"]
