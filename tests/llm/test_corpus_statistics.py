@@ -180,6 +180,18 @@ def test_language_model_matches_plain_dictionaries(spark, monkeypatch, per_file)
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9)
 
 
+def test_scoring_opens_no_more_files_for_a_larger_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "WINDOWS_PER_FILE", 10)
+    texts = _texts(120, 9)
+    model = fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert model.files > 200
+    opened = []
+    monkeypatch.setattr(np, "memmap", lambda *a, of=np.memmap, **b: opened.append(a) or of(*a, **b))
+    windows, _ = language_model.token_windows([text.encode() for text in texts])
+    model.log_probabilities(windows)
+    assert 0 < len(opened) <= 96
+
+
 def test_a_model_of_nothing_finds_all_texts_equally_likely(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = fit_language_model(none)
