@@ -9,6 +9,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,14 @@ def test_near_duplicates_miss_no_pair_of_short_texts(spark):
     assert rows == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_runs_are_counted_over_all_texts(spark):
+    texts = spark.range(50_000).select("id", F.concat(F.lit("one two three four five "), F.col("id").cast("string")).alias("text"))
+    counters = near_dedup._run_counters(texts).value
+    runs, _ = near_dedup.word_runs([b"one two three four five 7"])
+    shared, own = counters[runs % near_dedup.COUNTERS]
+    assert shared == round(8 * np.log2(1 + 50_000)) and 8 <= own < 32
+
+
 def test_similarity_is_order_sensitive_and_matches_a_full_alignment():
     words = sentence(3, 200).split()
     assert near_dedup.similarity(" ".join(words), " ".join(words[100:] + words[:100])) == 0
