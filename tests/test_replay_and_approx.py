@@ -45,6 +45,21 @@ def test_replay_equals_daily_runs_in_turn(spark, scratch, small_dir):
     assert normalise(replay.collect()) == normalise(step2.collect())
 
 
+def test_later_steps_only_restate_the_rows_they_add(spark, small_dir):
+    from adledger.plans.ledger import restatement_table
+    from adledger.plans.run import DailyPlan
+    from adledger.sources.tables import Inputs
+
+    plan = DailyPlan(Inputs(spark, small_dir), "2024-06-25")
+    plan.restated_by = restatement_table(plan.corrections, plan.totals)
+    kept, added = plan.kept_and_restated()
+    assert normalise(kept.collect()) == normalise(plan.ledger.join(plan.shared_dates, "dt", "left_anti").select(*kept.columns).collect())
+    dates = [row["dt"] for row in added.select("dt").distinct().collect()]
+    whole = DailyPlan(Inputs(spark, small_dir), "2024-06-25").new_ledger()
+    assert added.count() + kept.count() == whole.count() and dates
+    plan.release()
+
+
 def test_approx_distinct_slots_within_five_percent(spark, small_dir, odd_dir):
     for root in (small_dir, odd_dir):
         approx = jobs.approx_distinct_slots(spark, root)
