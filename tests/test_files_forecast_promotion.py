@@ -16,7 +16,6 @@ from adledger.plans.promotion import current_ledger, ledger_changes, promote
 from adledger.plans.run import DailyPlan
 from adledger.schemas import KEY, LEDGER
 from adledger.sources.csv_tables import read_csv_table
-from adledger.sources.files import shared_root
 from adledger.sources.keyed import buckets_of, read_keyed, write_keyed
 from adledger.sources.tables import Inputs
 
@@ -128,8 +127,10 @@ def test_a_ledger_stored_by_key_is_restated_where_it_lies(spark, odd_dir, scratc
     assert_same_rows(restated, want.columns, want.collect(), "restated by key")
 
 
-def test_reruns_without_a_folder_find_the_one_they_began(spark, small_dir):
-    shared = f"{shared_root(spark)}/adledger"
+def test_reruns_without_a_folder_find_the_one_they_began(spark, small_dir, scratch, monkeypatch):
+    # A shared folder of its own, as other tests leave runs in the session's.
+    monkeypatch.setattr("adledger.sources.files.shared_root", lambda spark: scratch)
+    shared = f"{scratch}/adledger"
     first = jobs.daily_run(spark, small_dir).collect()
     folders = set(os.listdir(f"{shared}/daily_run"))
     (folder,) = [f"{shared}/daily_run/{name}" for name in folders]
