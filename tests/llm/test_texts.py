@@ -84,6 +84,22 @@ def test_near_duplicates_miss_no_pair_of_short_texts(spark):
     assert rows == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_all_of_a_bucket_are_compared_to_the_text_with_the_most_company(spark):
+    rows = [(i, [(0, 7)], 50, [1] * near_dedup.SKETCHES, 90 if i == 13 else i % 5) for i in range(40)]
+    compared = spark.createDataFrame(
+        rows, "id long, shared array<struct<place: int, sketch: long>>, runs long, marks array<short>, company long")
+    pairs = {(r.a, r.b) for r in near_dedup._candidates(compared, None, 0).collect()}
+    assert {(min(i, 13), max(i, 13)) for i in range(40) if i != 13} <= pairs and len(pairs) < 80
+
+
+def test_texts_that_share_any_rare_run_are_paired_wherever_it_stands(spark):
+    rarest = {1: [10, 50, 60], 2: [20, 50, 60], 3: [50, 55, 60], 4: [30, 55], 5: [40, 70], 6: [10, 50, 61]}
+    rows = [(i, 100, runs, [0] * near_dedup.BITMAP) for i, runs in rarest.items()]
+    distinct = spark.createDataFrame(rows, "id long, runs long, rarest array<long>, bitmap array<long>")
+    pairs = sorted((r.a, r.b) for r in near_dedup._pairs_left(distinct, None).collect())
+    assert pairs == [(a, b) for a in rarest for b in rarest if a < b and set(rarest[a]) & set(rarest[b])]
+
+
 def test_runs_are_counted_over_all_texts(spark):
     texts = spark.range(50_000).select("id", F.concat(F.lit("one two three four five "), F.col("id").cast("string")).alias("text"))
     counters = near_dedup._run_counters(texts).value
