@@ -38,7 +38,9 @@ def enrich_feed(padded: DataFrame, landed_schedule: DataFrame) -> DataFrame:
 
     # An exact booking is on one of the rows' dates, of which there is at most one per calendar day.
     dates = F.broadcast(padded.select("dt").distinct())
-    by_key = schedule_by_key(join_null_safe(relevant, dates, ["dt"], "left_semi"))
+    on_dates = join_null_safe(relevant, dates, ["dt"], "left_semi")
+    # Most bookings on these dates are of other slots' days: they go before the rest is sorted and joined.
+    by_key = schedule_by_key(join_null_safe(on_dates, padded.select(*KEY), KEY, "left_semi"))
     exact = by_key.select(
         *KEY, F.lit(True).alias("_exact"), *[F.col(a).alias("e_" + a) for a in ATTRIBUTES]
     )

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from adledger.operators.asof import join_latest_earlier
 from adledger.plans.audit import audit_sample
+from adledger.plans.enrich import enrich_feed
 from adledger.plans.flights import flight_returns
 from adledger.plans.repair import repair_ledger
 from adledger.plans.report import report_rollup
+from adledger.plans.schedule import land_schedules
 from adledger.plans.shifts import best_cuts, slot_level_shifts
 from adledger.plans.spellings import media_spelling_fixes, plain_form
-from adledger.schemas import DELIVERY_FEED, LEDGER
+from adledger.schemas import DELIVERY_FEED, LEDGER, TABLES
 
 D = dt.date
 
@@ -138,3 +140,16 @@ def test_subtotals_differ_from_groups_of_nulls(spark):
     assert by_media == {None: (1, 1, 2), "a": (3, 1, 6)}
     assert [(r.rows, r.slots, r.impressions) for r in got if r.level == "all"] == [(4, 1, 8)]
     assert report_rollup(_rows(spark, LEDGER)).count() == 0
+
+
+def test_only_bookings_of_the_rows_own_slot_days_are_sorted_for_exact_matches(spark):
+    booked = [(1, "2024-06-01", 7, 1), (2, "2024-06-02", 7, 2), (3, "2024-06-02", None, 3), (4, "2024-06-01", None, 4)]
+    history = _rows(spark, TABLES["schedule_history"], *[
+        {"line_no": n, "dt_text": day, "project_id": 5, "slot_id": slot, "planned_cost": Decimal(cost)} for n, day, slot, cost in booked])
+    padded = spark.createDataFrame(
+        [(D(2024, 6, 1), 5, 7, 10, 1, True, 1), (D(2024, 6, 2), 5, None, 20, 2, True, 2), (D(2024, 6, 3), 5, 7, 30, 3, True, 3)],
+        "dt date, project_id long, slot_id long, impressions long, clicks long, from_feed boolean, line_no long")
+    enriched = enrich_feed(padded, land_schedules(history, history.limit(0)))
+    assert {(r.line_no, r.matched, r.planned_cost) for r in enriched.collect()} == {(1, "exact", 1), (2, "exact", 3), (3, "fallback", 0)}
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert any("LeftSemi" in line and "dt" in line and "slot_id" in line for line in plan.splitlines())
