@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -147,6 +148,34 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert {r.sequence_id: len(r.ids) for r in packing.sequences(packed).collect()}.keys() == filled.keys()
 
 
+def test_every_character_of_plain_text_gets_the_tokens_of_the_library():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    tokenizer, encode = Tokenizer.from_file(path), packing.encoder(path)
+    for c in map(chr, range(0x260)):
+        for text in (c, f"a{c}b", f".{c}'{c} 's"):
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            assert encode(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text)
+
+
+def test_frequent_words_are_tokenized_once_however_many_rare_ones_pass():
+    class Counted:
+        def __init__(self, model):
+            self.model, self.seen = model, []
+
+        def tokenize(self, piece):
+            self.seen.append(piece)
+            return self.model.tokenize(piece)
+
+    encode = packing._Encoder(packing.default_tokenizer(), memory=10)
+    encode.pieces.model = model = Counted(encode.pieces.model)
+    for rare in itertools.product("bcdfg", repeat=3):
+        encode(f"The {''.join(rare)}, the")
+    assert model.seen.count("the") == model.seen.count(",") == 1
+    assert len(encode.pieces) <= 10
+
+
 def test_best_fit_closes_the_fullest_bin_first():
     packer = packing.BestFit(10, open_bins=2)
     assert [packer.place(n) for n in (6, 7, 3, 8, 9, 4)] == [(0, 0), (1, 0), (1, 7), (2, 0), (3, 0), (0, 6)]
