@@ -101,6 +101,16 @@ def test_texts_that_share_any_rare_run_are_paired_wherever_it_stands(spark):
     assert pairs == [(a, b) for a in rarest for b in rarest if a < b and set(rarest[a]) & set(rarest[b])]
 
 
+def test_rare_runs_are_sent_packed_to_find_those_of_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "RUNS_PER_ROUTE", 50)
+    rng = np.random.default_rng(4)
+    rows = [(i, i - i % 3, 100, [int(n) for n in rng.choice(400, 20, replace=False)]) for i in range(60)]
+    found = near_dedup._shared_runs(spark.createDataFrame(rows, "id long, group long, runs long, rarest array<long>").repartition(3))
+    groups = {item: {group for _, group, _, runs in rows if item in runs} for item in range(400)}
+    wanted = [(i, group, place, item) for i, group, _, runs in rows for place, item in enumerate(runs) if len(groups[item]) > 1]
+    assert sorted((r.id, r.group, r.place, r.item) for r in found.collect()) == sorted(wanted)
+
+
 def test_runs_are_counted_over_all_texts(spark):
     texts = spark.range(50_000).select("id", F.concat(F.lit("one two three four five "), F.col("id").cast("string")).alias("text"))
     counters = near_dedup._run_counters(texts).value
