@@ -13,6 +13,7 @@ from adledger.llm import collocations, language_model
 from adledger.llm.collocations import find_collocations, frequent_phrases, phrase_counts
 from adledger.llm.language_model import discounts, fit_language_model, score_texts
 from adledger.llm.whitening import Spectrum, whiten
+from adledger.llm.word_windows import in_order
 
 WORDS = "the cat sat on a mat and then it ran".split()
 
@@ -192,6 +193,26 @@ def test_scoring_opens_no_more_files_for_a_larger_model(spark, monkeypatch):
     assert 0 < len(opened) <= 96
 
 
+def test_runs_after_unknown_words_are_not_looked_for(spark, monkeypatch):
+    model = fit_language_model(spark.createDataFrame([(t,) for t in _texts(50, 9)], "text string"))
+    asked = []
+    find = language_model.JoinedArrays.find
+    monkeypatch.setattr(language_model.JoinedArrays, "find", lambda self, file, array, keys, columns: (
+        asked.append((array, len(keys))), find(self, file, array, keys, columns))[1])
+    windows, _ = language_model.token_windows([" ".join(f"unknown{i}" for i in range(200)).encode()])
+    model.log_probabilities(windows)
+    assert sum(keys for array, keys in asked if array < 2) < 10
+
+
+def test_rows_are_ordered_by_any_number_of_columns():
+    columns = [np.random.default_rng(i).integers(0, 3000 if i else 9, 4000).astype(np.uint64) for i in range(8)]
+    columns = [np.concatenate([c, c[:100]]) for c in columns]
+    order, at = in_order(columns)
+    rows = sorted(zip(*columns, strict=True))
+    assert [*zip(*(c[order] for c in columns), strict=True)] == rows
+    assert [*at] == [i for i, row in enumerate(rows) if not i or row != rows[i - 1]]
+
+
 def test_a_model_of_nothing_finds_all_texts_equally_likely(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = fit_language_model(none)
